@@ -74,8 +74,10 @@ def feature_vector(pre: Preprocessor, df: DataFrame, out: str = "features") -> D
         idx_cols.append(f"_idx_{s.column}")
         vec_cols.append(f"_vec_{s.column}")
     if idx_cols:
+        # The indexer's 'keep' slot (unseen values) is its last category, so
+        # dropLast removes exactly that slot and unseen values encode as zeros.
         encoder = OneHotEncoder(inputCols=idx_cols, outputCols=vec_cols, dropLast=True,
-                                handleInvalid="keep").fit(work)
+                                handleInvalid="error").fit(work)
         work = encoder.transform(work)
     assembled = VectorAssembler(inputCols=cols + vec_cols, outputCol=out).transform(work)
     return assembled.drop(*cols, *idx_cols, *vec_cols, *[f"_cat_{s.column}" for s in pre.categorical])
@@ -106,6 +108,8 @@ def fit_logistic(pre: Preprocessor, rows: DataFrame, label: str = "label",
         vectors.unpersist()
     names = pre.feature_names
     coefs = fitted.coefficients.toArray().tolist()
+    if len(coefs) != len(names):
+        raise AssertionError(f"{len(coefs)} coefficients for {len(names)} features")
     return LogisticModel(float(fitted.intercept), dict(zip(names, coefs)), tuple(names))
 
 
