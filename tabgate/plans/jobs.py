@@ -339,3 +339,64 @@ def register_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw tables to a registered run, stopping after a failed validation."""
     return run_training(spark, data_dir)
+
+
+# ---- snapshots, round trips and monitoring -------------------------------------------
+
+def snapshot_baseline(spark: SparkSession, features: DataFrame, root: str, run_id: str) -> DataFrame:
+    """Write cleaned, untransformed feature rows as the drift baseline of ``run_id``.
+
+    The snapshot table is partitioned by run id and written with dynamic
+    partition overwrite: writing a run again replaces only that run's
+    partition, and other runs stay as they are. Returns the run's rows as read back.
+    """
+    (features.withColumn("run_id", F.lit(run_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(root))
+    back = spark.read.parquet(root).where(F.col("run_id") == run_id)
+    return back.select("run_id", C.KEY, *C.FEATURES)
+
+
+def baseline_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned feature row saved as a run's drift baseline and read back."""
+    from tabgate.plans.common import cleaned_features
+    from tabgate.sources.runs import new_run_id
+    run_id, _ = new_run_id()
+    return snapshot_baseline(spark, cleaned_features(spark, data_dir),
+                             f"{fresh_dir(spark, 'baselines')}", run_id)
+
+
+def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite the cleaned feature and label tables as Parquet and read the features back."""
+    run = new_run_folder(spark)
+    from tabgate.plans.common import cleaned_features, cleaned_labels
+    cleaned_features(spark, data_dir).write.mode("overwrite").parquet(run.features)
+    cleaned_labels(spark, data_dir).write.mode("overwrite").parquet(run.labels)
+    return spark.read.parquet(run.features)
+
+
+def monitor_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the whole log against the baseline; on drift retrain and register a run.
+
+    A failed refit (for example a failed validation) raises.
+    """
+    from tabgate.plans.monitoring import retrain_decision
+    from tabgate.plans.common import cleaned_features
+    decision = retrain_decision(spark, data_dir).first()
+    n_baseline = cleaned_features(spark, data_dir).count()
+    if decision.decision == "retrain":
+        outcome = run_training(spark, data_dir).first()
+        if outcome.status != "registered":
+            raise RuntimeError(f"retraining failed: {outcome.status}")
+    return spark.createDataFrame(
+        [(decision.decision, list(decision.drifted_columns), n_baseline, decision.n_production)],
+        "decision string, drifted_columns array<string>, n_baseline bigint, n_production bigint")
+
+
+def _cleaned_sql() -> str:
+    from tabgate.plans.common import CLEANED_FEATURES_SQL
+    return CLEANED_FEATURES_SQL
+
+
+# The cleaned feature table that the round trip must give back unchanged.
+PARQUET_ROUNDTRIP_SQL = _cleaned_sql()
