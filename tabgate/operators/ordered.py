@@ -15,29 +15,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
-# Groups beyond this many do not get their own boundaries: with that many
-# groups a plain per-group window is already spread over many tasks.
-MAX_BOUNDARY_GROUPS = 20_000
 
 
-def _boundaries(df: DataFrame, group_cols: list[str], order_col: str,
-                buckets: int) -> DataFrame | None:
-    """Per-group approximate quantile boundaries, fixed on the driver.
+def _boundaries(df: DataFrame, group_cols: list[str], order_col: str, buckets: int) -> DataFrame:
+    """Per-group approximate quantile boundaries, as a table to broadcast.
 
-    The boundaries are collected (at most MAX_BOUNDARY_GROUPS x buckets
-    numbers) and turned back into a literal table, so a recomputed stage sees
-    exactly the same buckets as the first attempt.
+    The table holds ``buckets - 1`` numbers per group. It is computed once per
+    query execution and broadcast, so every task -- a retried one included --
+    sees the same buckets. Callers group by a handful of keys (columns,
+    classes, days, weeks, runs), which bounds its size.
     """
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = (df.groupBy(*group_cols)
-              .agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, 10_000)
-                   .alias("_bounds")))
-    rows = bounds.limit(MAX_BOUNDARY_GROUPS + 1).collect()
-    if len(rows) > MAX_BOUNDARY_GROUPS:
-        return None
-    schema = bounds.schema
-    return df.sparkSession.createDataFrame(
-        [tuple(r) for r in rows], schema)
+    return (df.groupBy(*group_cols)
+            .agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, 10_000)
+                 .alias("_bounds")))
 
 
 def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
@@ -60,15 +51,12 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
         with_bucket = df.withColumn("_bucket", bucket_expr)
     else:
         bounds = _boundaries(df, group_cols, order_cols[0], buckets)
-        if bounds is None:
-            with_bucket = df.withColumn("_bucket", F.lit(0))
-        else:
-            first = F.col(order_cols[0]).cast("double")
-            joined = df.join(F.broadcast(bounds), group_cols, "left")
-            with_bucket = (joined
-                           .withColumn("_bucket", F.coalesce(
-                               F.size(F.filter("_bounds", lambda b: b < first)), F.lit(0)))
-                           .drop("_bounds"))
+        first = F.col(order_cols[0]).cast("double")
+        joined = df.join(F.broadcast(bounds), group_cols, "left")
+        with_bucket = (joined
+                       .withColumn("_bucket", F.coalesce(
+                           F.size(F.filter("_bounds", lambda b: b < first)), F.lit(0)))
+                       .drop("_bounds"))
 
     totals = with_bucket.groupBy(*group_cols, "_bucket").agg(
         *[F.sum(c).alias(c) for c in sum_cols])
