@@ -178,12 +178,15 @@ def fit_preprocessor(df: DataFrame, numeric_cols: list[str], categorical_cols: l
     categorical = []
     if categorical_cols:
         counts = category_counts(df, categorical_cols)
-        sizes = counts.where(F.col("value").isNotNull()).groupBy("column_name").count()
-        too_big = sizes.where(F.col("count") > MAX_VOCABULARY).limit(1).collect()
-        if too_big:
-            raise ValueError(f"column {too_big[0].column_name} has more than "
-                             f"{MAX_VOCABULARY} categories; refusing to one-hot encode it")
-        rows = counts.collect()
+        cap = (MAX_VOCABULARY + 1) * len(categorical_cols)
+        rows = counts.limit(cap + 1).collect()
+        sizes: dict[str, int] = {}
+        for r in rows:
+            sizes[r.column_name] = sizes.get(r.column_name, 0) + 1
+        too_big = [c for c, k in sizes.items() if k > MAX_VOCABULARY]
+        if too_big or len(rows) > cap:
+            raise ValueError(f"more than {MAX_VOCABULARY} categories in {too_big or categorical_cols}; "
+                             "refusing to one-hot encode")
         per_col: dict[str, list[tuple[str | None, int]]] = {c: [] for c in categorical_cols}
         for r in rows:
             per_col[r.column_name].append((r.value, r.n))

@@ -3,10 +3,13 @@
 A window ``partitionBy(group).orderBy(x)`` sends a whole group to one task.
 When a group is a column of a large table, a class of a label, or a day of a
 log, that task holds most of the data. ``prefix_sums`` instead cuts each
-group into ordered buckets at approximate quantile boundaries, totals each
-bucket, adds the totals of the earlier buckets as an offset (a small table),
-and runs the window only inside a bucket. The boundaries affect only the
-balance of the work, never the result, which is exact.
+group into ordered buckets, totals each bucket, adds the totals of the
+earlier buckets as an offset (a small, broadcast table), and runs the window
+only inside a bucket. Any bucket function that never decreases along the
+order gives the exact result; the choice affects only the balance of the
+work. The default is equal-width buckets of ``sign(x) * ln(1 + |x|)``
+between the group's extremes: one native expression per row, and a heavy
+tail does not crowd most values into one bucket.
 """
 
 from __future__ import annotations
@@ -17,18 +20,19 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
-def _boundaries(df: DataFrame, group_cols: list[str], order_col: str, buckets: int) -> DataFrame:
-    """Per-group approximate quantile boundaries, as a table to broadcast.
+def _signed_log(x: Column) -> Column:
+    return F.signum(x) * F.log1p(F.abs(x))
 
-    The table holds ``buckets - 1`` numbers per group. It is computed once per
-    query execution and broadcast, so every task -- a retried one included --
-    sees the same buckets. Callers group by a handful of keys (columns,
-    classes, days, weeks, runs), which bounds its size.
-    """
-    fractions = [i / buckets for i in range(1, buckets)]
-    return (df.groupBy(*group_cols)
-            .agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, 10_000)
-                 .alias("_bounds")))
+
+def _width_buckets(df: DataFrame, group_cols: list[str], order_col: str, buckets: int) -> DataFrame:
+    """Add ``_bucket``: equal-width buckets of the signed log of ``order_col`` per group."""
+    scaled = _signed_log(F.col(order_col).cast("double"))
+    ranges = df.groupBy(*group_cols).agg(F.min(scaled).alias("_lo"), F.max(scaled).alias("_hi"))
+    width = F.col("_hi") - F.col("_lo")
+    bucket = F.when(width > 0, F.least(F.lit(buckets - 1), F.floor((scaled - F.col("_lo")) / width * buckets))) \
+        .otherwise(F.lit(0)).cast("int")
+    return (df.join(F.broadcast(ranges), group_cols, "left")
+            .withColumn("_bucket", F.coalesce(bucket, F.lit(0))).drop("_lo", "_hi"))
 
 
 def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
@@ -38,8 +42,11 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
     come strictly earlier in ``order_cols`` order.
 
     ``order_cols`` must order the rows of a group totally (give a unique
-    tie-breaker). Group columns must not be null. ``bucket_expr``, if given,
-    replaces the computed boundaries; it must be non-decreasing in the order.
+    tie-breaker), and the first of them must be numeric. Group columns must
+    not be null and should have modest cardinality (columns, classes, days,
+    runs): the per-group ranges and bucket offsets are broadcast.
+    ``bucket_expr``, if given, replaces the default buckets; it must never
+    decrease along the order.
     """
     group_cols = list(group_cols)
     order_cols = list(order_cols)
@@ -50,13 +57,7 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
     if bucket_expr is not None:
         with_bucket = df.withColumn("_bucket", bucket_expr)
     else:
-        bounds = _boundaries(df, group_cols, order_cols[0], buckets)
-        first = F.col(order_cols[0]).cast("double")
-        joined = df.join(F.broadcast(bounds), group_cols, "left")
-        with_bucket = (joined
-                       .withColumn("_bucket", F.coalesce(
-                           F.size(F.filter("_bounds", lambda b: b < first)), F.lit(0)))
-                       .drop("_bounds"))
+        with_bucket = _width_buckets(df, group_cols, order_cols[0], buckets)
 
     totals = with_bucket.groupBy(*group_cols, "_bucket").agg(
         *[F.sum(c).alias(c) for c in sum_cols])
@@ -68,7 +69,7 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
 
     within = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1)
-    out = with_bucket.join(offsets, group_cols + ["_bucket"], "inner")
+    out = with_bucket.join(F.broadcast(offsets), group_cols + ["_bucket"], "inner")
     for c in sum_cols:
         out = out.withColumn(
             f"{c}_before",
