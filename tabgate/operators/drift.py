@@ -22,25 +22,28 @@ from pyspark.sql import functions as F
 
 from tabgate.config import DEFAULT_DRIFT, DriftParams
 from tabgate.functions.stats import effective_n, ks_pvalue
-from tabgate.operators.ordered import prefix_sums, value_counts
+from tabgate.operators.ordered import prefix_sums, saved_counts
 
 
-def ks_distance(baseline_long: DataFrame, production_long: DataFrame | None,
-                group_cols: list[str] = (), production_counts: DataFrame | None = None) -> DataFrame:
+def ks_distance(baseline_long: DataFrame | None, production_long: DataFrame | None,
+                group_cols: list[str] = (), production_counts: DataFrame | None = None,
+                baseline_counts: DataFrame | None = None) -> DataFrame:
     """``group_cols, column_name, n_baseline, n_production, ks_statistic``.
 
     ``baseline_long`` has ``column_name, value``; ``production_long`` has
     ``group_cols, column_name, value``; or pass ``production_counts`` with
-    ``group_cols, column_name, value, _np`` instead. Nulls are dropped per side. One row
+    ``group_cols, column_name, value, _np`` instead (and ``baseline_counts``
+    with ``column_name, value, _nb`` for the baseline). Nulls are dropped per side. One row
     per (group, column) present in production, and per baseline column when
     there are no groups; a side with no values gives a null distance.
     """
     group_cols = list(group_cols)
-    b = value_counts(baseline_long, ["column_name"], "value", "_nb")
+    b = (baseline_counts if baseline_counts is not None
+         else saved_counts(baseline_long, ["column_name"], "value", "_nb"))
     if production_counts is not None:
         p = production_counts.where(F.col("value").isNotNull() & (F.col("_np") > 0))
     else:
-        p = value_counts(production_long, group_cols + ["column_name"], "value", "_np")
+        p = saved_counts(production_long, group_cols + ["column_name"], "value", "_np")
     n_b = b.groupBy("column_name").agg(F.sum("_nb").alias("n_baseline"))
     n_p = p.groupBy(*group_cols, "column_name").agg(F.sum("_np").alias("n_production"))
 

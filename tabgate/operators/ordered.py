@@ -84,6 +84,19 @@ def value_counts(long_df: DataFrame, group_cols: list[str], value_col: str,
             .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias(count_col)))
 
 
+def saved_counts(long_df: DataFrame, group_cols: list[str], value_col: str,
+                 count_col: str = "_n") -> DataFrame:
+    """``value_counts`` computed once and checkpointed to the shared checkpoint folder.
+
+    Ranges, bucket totals, offsets and the final pass all read the per-value
+    table; checkpointing it means the large input is scanned and shuffled
+    once, and a lost executor does not send the plan back to the raw table.
+    """
+    from tabgate.session import work_root
+    work_root(long_df.sparkSession)
+    return value_counts(long_df, group_cols, value_col, count_col).checkpoint(eager=True)
+
+
 def exact_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str,
                     probs: dict[str, float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact linearly interpolated quantiles per group, nulls skipped.
@@ -97,7 +110,17 @@ def exact_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str,
         out = exact_quantiles(long_df.withColumn("_all", F.lit(0)), ["_all"], value_col,
                               probs, buckets)
         return out.drop("_all")
-    counts = value_counts(long_df, group_cols, value_col)
+    return exact_quantiles_of_counts(saved_counts(long_df, group_cols, value_col), group_cols,
+                                     value_col, probs, buckets)
+
+
+def exact_quantiles_of_counts(counts: DataFrame, group_cols: list[str], value_col: str,
+                              probs: dict[str, float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``exact_quantiles`` from a per-value table ``group_cols, value, _n``."""
+    if not group_cols:
+        out = exact_quantiles_of_counts(counts.withColumn("_all", F.lit(0)), ["_all"], value_col,
+                                        probs, buckets)
+        return out.drop("_all")
     ranked = prefix_sums(counts, group_cols, [value_col], ["_n"], buckets)
     totals = counts.groupBy(*group_cols).agg(F.sum("_n").alias("n"))
     ranked = ranked.join(F.broadcast(totals), group_cols)

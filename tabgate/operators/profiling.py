@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgate.functions.text import quote
-from tabgate.operators.ordered import exact_quantiles, value_counts
+from tabgate.operators.ordered import exact_quantiles, exact_quantiles_of_counts, saved_counts
 
 
 def _rows_per_column(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
@@ -80,8 +80,8 @@ def iqr_outliers(df: DataFrame, cols: list[str]) -> DataFrame:
     per-value table, so each distinct value is compared once.
     """
     long_df = long_values(df, cols)
-    counts = value_counts(long_df, ["column_name"], "value")
-    q = exact_quantiles(long_df, ["column_name"], "value", {"q1": 0.25, "q3": 0.75})
+    counts = saved_counts(long_df, ["column_name"], "value")
+    q = exact_quantiles_of_counts(counts, ["column_name"], "value", {"q1": 0.25, "q3": 0.75})
     fences = q.select("column_name", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
     outside = ((F.col("value") < F.col("q1") - 1.5 * F.col("iqr"))
                | (F.col("value") > F.col("q3") + 1.5 * F.col("iqr")))

@@ -4,7 +4,8 @@ The stream keeps one running count per (column, value) of accepted inputs
 -- state bounded by the number of distinct values, not rows. After each
 micro-batch the updated counts are written under the batch id, and the
 drift verdicts are recomputed in batch from the latest counts against the
-baseline's value counts and written as the latest output.
+baseline's value counts (counted once, when the query starts) and written
+as the latest output.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tabgate import config as C
 from tabgate.operators import drift as D
 from tabgate.operators.contract import parse_requests
+from tabgate.operators.ordered import saved_counts
 from tabgate.operators.profiling import long_values
 
 OUTPUT_COLUMNS = ["column_name", "n_production", "ks_statistic", "p_value", "drift"]
@@ -43,12 +45,14 @@ def start_drift_check(requests: DataFrame, baseline_long: DataFrame, out: str, c
                       available_now: bool = True):
     counts = value_counts_stream(requests)
     spark = requests.sparkSession
+    base_counts = saved_counts(baseline_long, ["column_name"], "value", "_nb")
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{out}/counts/batch_id={batch_id}")
         current = latest_counts(spark, f"{out}/counts")
-        verdicts = D.with_pvalues(D.ks_distance(baseline_long, None, production_counts=current))
+        verdicts = D.with_pvalues(D.ks_distance(None, None, production_counts=current,
+                                                baseline_counts=base_counts))
         verdicts.select(*OUTPUT_COLUMNS, F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(
             f"{out}/latest")
 
