@@ -15,7 +15,9 @@ from tabgate.plans import jobs as J
 from tabgate.plans.common import CLEANED_FEATURES_SQL, cleaned_features
 from tabgate.plans.features import IMPUTE_MODE_SQL, fit_census_preprocessor
 from tabgate.plans.monitoring import baseline_values
-from tabgate.plans.requests import RENAMED_REQUESTS_SQL, dedup_requests, materialize, materialize_checked, read_checked
+from tabgate.plans.monitoring import _ks_sql, _pvalue_sql
+from tabgate.plans.requests import (DEDUP_REQUESTS_SQL, RENAMED_REQUESTS_SQL, checked_requests,
+                                    checked_requests_sql, materialize_checked)
 from tabgate.session import fresh_dir
 from tabgate.sources.prediction_log import append_log
 
@@ -95,9 +97,29 @@ FROM l JOIN vocab ON l.column_name = vocab.column_name AND l.value = vocab.value
 
 def weekly_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """KS drift per week of arrival of accepted, deduplicated requests against the baseline."""
-    first = dedup_requests(spark, data_dir).drop("copies")
-    checked = materialize(spark, first).where(F.col("accepted"))
-    weekly = checked.withColumn("week_start", F.date_trunc("week", "received_at"))
+    # Parse every row in parallel, then keep each request's earliest copy
+    # (the same choice as dedup_requests); the filter on the verdict sits
+    # above the aggregate and cannot be pushed into the parsing.
+    checked = checked_requests(spark, data_dir)
+    nums = list(C.NUMERIC_FEATURES)
+    first = (checked.groupBy("request_id")
+             .agg(F.min(F.struct("received_at", "sent_at", "caller", "body", "accepted", *nums)).alias("_r"))
+             .select("_r.*"))
+    weekly = first.where(F.col("accepted")).withColumn("week_start", F.date_trunc("week", "received_at"))
     prod = long_values(weekly, list(C.NUMERIC_FEATURES), keep=("week_start",))
     verdicts = D.with_pvalues(D.ks_distance(baseline_values(spark, data_dir), prod, ["week_start"]))
     return verdicts.select("week_start", "column_name", "n_production", "ks_statistic", "p_value", "drift")
+
+
+def _weekly_long_sql() -> str:
+    accepted = f"(SELECT * FROM ({checked_requests_sql('(' + DEDUP_REQUESTS_SQL + ')')}) WHERE accepted)"
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS value, "
+        f"date_trunc('week', timezone('UTC', received_at)) AS week_start FROM {accepted}"
+        for c in C.NUMERIC_FEATURES)
+
+
+WEEKLY_REQUEST_DRIFT_SQL = f"""
+SELECT week_start, column_name, n_production, ks_statistic, p_value, drift
+FROM ({_pvalue_sql(_ks_sql(_weekly_long_sql(), "week_start"))})
+"""

@@ -20,6 +20,7 @@ PAIRS = [
     (quality, "quality_score"),
     (features, "impute_median"), (features, "standard_scale"), (features, "impute_mode"),
     (features, "preprocess"), (features, "feature_names"), (serving, "one_hot"),
+    (serving, "weekly_request_drift"),
     (modeling, "stratified_split"), (modeling, "balanced_weights"), (modeling, "predict"),
     (modeling, "confusion_matrix"), (modeling, "accuracy"), (modeling, "precision_recall"),
     (modeling, "f1_score"), (modeling, "roc_auc"),
