@@ -255,21 +255,28 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select(F.inline(F.array(*structs)))
 
 
+# Relative standard deviation of the distinct-count sketches.
+HLL_RSD = 0.02
+
+
 def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ distinct counts (1% relative standard deviation).
+    """HyperLogLog++ distinct counts with a 2% relative standard deviation.
 
-    Covers the cleaned string features and the request ids and callers of
-    the scoring requests; one pass over each table.
+    Within 5% of the exact count means within 2.5 standard deviations, about
+    99% of the time; small cardinalities are counted almost exactly by the
+    sketch's sparse mode. A tighter setting quadruples the aggregation
+    buffer for little gain. Covers the cleaned string features and the
+    request ids and callers of the scoring requests; one pass over each table.
     """
     df = cleaned_features(spark, data_dir)
     cols = string_columns(df)
-    feats = df.agg(*[F.approx_count_distinct(c, 0.01).alias(f"_d{i}") for i, c in enumerate(cols)])
+    feats = df.agg(*[F.approx_count_distinct(c, HLL_RSD).alias(f"_d{i}") for i, c in enumerate(cols)])
     feat_rows = feats.select(F.inline(F.array(*[
         F.struct(F.lit(C.FEATURES_TABLE).alias("table_name"), F.lit(c).alias("column_name"),
                  F.col(f"_d{i}").alias("distinct_approx")) for i, c in enumerate(cols)])))
     req = read_table(spark, data_dir, C.REQUESTS_TABLE)
-    req_agg = req.agg(F.approx_count_distinct("request_id", 0.01).alias("_r"),
-                      F.approx_count_distinct("caller", 0.01).alias("_c"))
+    req_agg = req.agg(F.approx_count_distinct("request_id", HLL_RSD).alias("_r"),
+                      F.approx_count_distinct("caller", HLL_RSD).alias("_c"))
     req_rows = req_agg.select(F.inline(F.array(
         F.struct(F.lit(C.REQUESTS_TABLE).alias("table_name"), F.lit("request_id").alias("column_name"),
                  F.col("_r").alias("distinct_approx")),
