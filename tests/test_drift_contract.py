@@ -44,7 +44,7 @@ def _p(spark, d, n):
     return spark.range(1).select(ks_pvalue(F.lit(d), F.lit(n)).alias("p")).first().p
 
 
-def test_pvalue_reference_points(spark):
+def test_pvalue_known_points(spark):
     assert _p(spark, 0.975, 1) == pytest.approx(0.05, abs=1e-9)
     assert _p(spark, 0.563275, 5) == pytest.approx(0.05, abs=1e-5)
     assert _p(spark, 0.0, 50) == 1.0
