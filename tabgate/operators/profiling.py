@@ -58,6 +58,24 @@ def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     return _rows_per_column(agg, structs)
 
 
+def numeric_profile(df: DataFrame, cols: list[str]) -> DataFrame:
+    """column_name, ordinal, rows, nulls, null_pct, min_value, max_value, mean_value: one aggregate."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(cols):
+        x = F.col(quote(c)).cast("double")
+        aggs += [F.count_if(x.isNull()).alias(f"_n{i}"), F.min(x).alias(f"_mn{i}"),
+                 F.max(x).alias(f"_mx{i}"), F.avg(x).alias(f"_av{i}")]
+    agg = df.agg(*aggs)
+    structs = [F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("ordinal"),
+                        F.col("_rows").alias("rows"), F.col(f"_n{i}").alias("nulls"),
+                        F.col(f"_mn{i}").alias("min_value"), F.col(f"_mx{i}").alias("max_value"),
+                        F.col(f"_av{i}").alias("mean_value"))
+               for i, c in enumerate(cols)]
+    out = _rows_per_column(agg, structs)
+    return out.withColumn(
+        "null_pct", F.bround(F.try_divide(F.col("nulls") * F.lit(100.0), F.col("rows")), 3))
+
+
 def long_values(df: DataFrame, cols: list[str], value_type: str = "double",
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Unpivot ``cols`` into ``column_name, value`` rows (plus ``keep`` columns)."""

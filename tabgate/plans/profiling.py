@@ -125,10 +125,9 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per numeric feature: gaps, range, mean, quartiles and outliers."""
     df = cleaned_features(spark, data_dir)
     cols = numeric_columns(df)
-    nulls = P.null_profile(df, cols).select("column_name", "rows", "null_pct")
-    summary = P.numeric_summary(df, cols).drop("ordinal")
+    stats = P.numeric_profile(df, cols).drop("ordinal")
     outliers = P.iqr_outliers(df, cols)
-    return (outliers.join(nulls, "column_name").join(summary, "column_name")
+    return (outliers.join(stats, "column_name")
             .orderBy("ordinal")
             .select("column_name", "rows", "null_pct", "min_value", "max_value", "mean_value",
                     "q1", "q3", "outliers"))
