@@ -43,7 +43,9 @@ class RunFolder:
 
     @property
     def features(self) -> str:
-        return self.path("cleaned/features")
+        # The cleaned, untransformed feature rows are also the run's drift
+        # baseline, so they are written once, where the baseline belongs.
+        return self.path("baseline")
 
     @property
     def labels(self) -> str:
@@ -209,10 +211,12 @@ def train(spark: SparkSession, run: RunFolder, pre: Preprocessor,
           params: C.SplitParams = C.DEFAULT_SPLIT) -> tuple[LogisticModel, DataFrame]:
     """Split, fit the balanced model on the training rows, report validation metrics.
 
-    Saves the drift baseline (all cleaned feature rows), the split, the
-    model's coefficient table, the metrics and the metadata.
+    The drift baseline (all cleaned feature rows) is the table ingest wrote;
+    this saves the split, the model's coefficient table, the metrics and the
+    metadata.
     """
-    spark.read.parquet(run.features).write.mode("overwrite").parquet(run.path("baseline"))
+    if not path_exists(spark, run.path("baseline")):
+        raise FileNotFoundError("the run has no cleaned feature table to train on")
     rows = labelled(spark, run)
     split = stratified_split(rows.select(C.KEY, "label"), "label", C.KEY, params.test_size, params.seed)
     split.write.mode("overwrite").parquet(run.path("split"))
@@ -370,9 +374,10 @@ def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the cleaned feature and label tables as Parquet and read the features back."""
     run = new_run_folder(spark)
     from tabgate.plans.common import cleaned_features, cleaned_labels
-    cleaned_features(spark, data_dir).write.mode("overwrite").parquet(run.features)
+    features_path = run.path("cleaned/features")
+    cleaned_features(spark, data_dir).write.mode("overwrite").parquet(features_path)
     cleaned_labels(spark, data_dir).write.mode("overwrite").parquet(run.labels)
-    return spark.read.parquet(run.features)
+    return spark.read.parquet(features_path)
 
 
 def monitor_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
