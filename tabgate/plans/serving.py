@@ -20,6 +20,7 @@ from tabgate.plans.requests import (DEDUP_REQUESTS_SQL, RENAMED_REQUESTS_SQL, ch
                                     checked_requests_sql, materialize_checked)
 from tabgate.session import fresh_dir
 from tabgate.sources.prediction_log import append_log
+from tabgate.sources.runs import new_run_id
 
 
 def trained_run(spark: SparkSession, data_dir: str) -> J.RunFolder:
@@ -53,8 +54,9 @@ def score_batch(spark: SparkSession, checked: DataFrame, run: J.RunFolder, run_i
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, score and route every scoring request with a freshly trained run."""
     run = trained_run(spark, data_dir)
+    run_id, _ = new_run_id()
     out = fresh_dir(spark, "serving")
-    return score_batch(spark, materialize_checked(spark, data_dir), run, "run_batch",
+    return score_batch(spark, materialize_checked(spark, data_dir), run, run_id,
                        f"{out}/prediction_log", f"{out}/rejects")
 
 
