@@ -50,3 +50,32 @@ def test_publish_nothing_when_an_artifact_is_missing(spark, tmp_path):
         publish_run(spark, staging, str(tmp_path / "registry"), ["model", "baseline"])
     assert not path_exists(spark, str(tmp_path / "registry"))
     assert path_exists(spark, f"{staging}/model")
+
+
+def test_life_cycle_round_trip(spark, sf001, tmp_path):
+    import re
+
+    from pyspark.sql import functions as F
+
+    from tabgate.plans.requests import materialize_checked
+    from tabgate.plans.serving import score_batch
+    from tabgate.sources.prediction_log import flatten_log, read_log
+
+    registry = str(tmp_path / "registry")
+    row = J.run_training(spark, sf001, registry=registry).first()
+    assert row.status == "registered"
+    assert re.fullmatch(r"run_\d{4}-\d\d-\d\dT\d\d-\d\d-\d\d\.\d{6}\+00-00", row.run_id)
+    assert row.registered_artifacts == sorted(J.REGISTERED_ARTIFACTS)
+    assert row.n_train + row.n_validation > 0
+    manifest = spark.read.parquet(f"{registry}/_manifests").collect()
+    assert [m.run_id for m in manifest] == [row.run_id]
+
+    run = J.RunFolder(f"{registry}/{row.run_id}")
+    log_path, rejects_path = str(tmp_path / "log"), str(tmp_path / "rejects")
+    results = score_batch(spark, materialize_checked(spark, sf001), run, row.run_id, log_path, rejects_path)
+    n_accepted = results.where("accepted").count()
+    log = flatten_log(read_log(spark, log_path))
+    assert log.count() == n_accepted
+    assert log.where(F.col("run_id") != row.run_id).count() == 0
+    assert log.where((F.col("probability") < 0.5) | F.col("scored_at").isNull()).count() == 0
+    assert spark.read.parquet(rejects_path).count() == results.count() - n_accepted
