@@ -24,8 +24,10 @@ from tabgate.operators.cleaning import clean_features, clean_labels, numeric_col
 from tabgate.operators.features import Preprocessor, fit_preprocessor
 from tabgate.operators.model import LogisticModel, fit_logistic, score
 from tabgate.operators.split import stratified_split
-from tabgate.session import fresh_dir
-from tabgate.sources.runs import publish_run
+from tabgate.plans.common import CLEANED_FEATURES_SQL, cleaned_features, cleaned_labels
+from tabgate.plans.monitoring import retrain_decision
+from tabgate.session import fresh_dir, work_root
+from tabgate.sources.runs import new_run_id, publish_run
 from tabgate.sources.tables import path_exists, read_table, table_path
 
 REGISTERED_ARTIFACTS = ["baseline", "evaluation_metrics", "feature_metadata", "ingestion_report", "model",
@@ -297,7 +299,6 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- register and end to end ------------------------------------------------------
 
 def registry_root(spark: SparkSession) -> str:
-    from tabgate.session import work_root
     return f"{work_root(spark)}/tabgate/registry"
 
 
@@ -363,8 +364,6 @@ def snapshot_baseline(spark: SparkSession, features: DataFrame, root: str, run_i
 
 def baseline_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned feature row saved as a run's drift baseline and read back."""
-    from tabgate.plans.common import cleaned_features
-    from tabgate.sources.runs import new_run_id
     run_id, _ = new_run_id()
     return snapshot_baseline(spark, cleaned_features(spark, data_dir),
                              f"{fresh_dir(spark, 'baselines')}", run_id)
@@ -373,7 +372,6 @@ def baseline_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the cleaned feature and label tables as Parquet and read the features back."""
     run = new_run_folder(spark)
-    from tabgate.plans.common import cleaned_features, cleaned_labels
     features_path = run.path("cleaned/features")
     cleaned_features(spark, data_dir).write.mode("overwrite").parquet(features_path)
     cleaned_labels(spark, data_dir).write.mode("overwrite").parquet(run.labels)
@@ -385,8 +383,6 @@ def monitor_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A failed refit (for example a failed validation) raises.
     """
-    from tabgate.plans.monitoring import retrain_decision
-    from tabgate.plans.common import cleaned_features
     decision = retrain_decision(spark, data_dir).first()
     n_baseline = cleaned_features(spark, data_dir).count()
     if decision.decision == "retrain":
@@ -398,10 +394,5 @@ def monitor_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
         "decision string, drifted_columns array<string>, n_baseline bigint, n_production bigint")
 
 
-def _cleaned_sql() -> str:
-    from tabgate.plans.common import CLEANED_FEATURES_SQL
-    return CLEANED_FEATURES_SQL
-
-
 # The cleaned feature table that the round trip must give back unchanged.
-PARQUET_ROUNDTRIP_SQL = _cleaned_sql()
+PARQUET_ROUNDTRIP_SQL = CLEANED_FEATURES_SQL
