@@ -53,6 +53,22 @@ def select_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.column_roles(raw_features(spark, data_dir))
 
 
+# Column roles from the table's schema, with Spark's type names.
+SELECT_BY_ROLE_SQL = f"""
+WITH c AS (
+  SELECT column_name, ordinal_position,
+         CASE WHEN data_type = 'BIGINT' THEN 'bigint' WHEN data_type = 'VARCHAR' THEN 'string'
+              WHEN data_type = 'DOUBLE' THEN 'double' WHEN data_type = 'INTEGER' THEN 'int'
+              ELSE lower(data_type) END AS data_type,
+         CASE WHEN column_name = '{C.KEY}' THEN 'key'
+              WHEN data_type IN ('BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT') OR data_type LIKE 'DECIMAL%' THEN 'numeric'
+              WHEN data_type = 'VARCHAR' THEN 'categorical' ELSE 'ignored' END AS role
+  FROM information_schema.columns WHERE table_name = '{C.FEATURES_TABLE}')
+SELECT column_name, data_type, role,
+       CAST(row_number() OVER (PARTITION BY role ORDER BY ordinal_position) AS INTEGER) AS position FROM c
+"""
+
+
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned features paired with cleaned labels on the record key (inner)."""
     return cleaned_features(spark, data_dir).join(cleaned_labels(spark, data_dir), C.KEY, "inner")

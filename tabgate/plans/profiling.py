@@ -28,6 +28,16 @@ def table_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.table_structure(df, feature_columns(df))
 
 
+# Feature columns of the table in order, with the row count.
+TABLE_STRUCTURE_SQL = f"""
+SELECT column_name, CAST(row_number() OVER (ORDER BY ordinal_position) AS INTEGER) AS ordinal,
+       CASE WHEN data_type = 'BIGINT' THEN 'bigint' WHEN data_type = 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type,
+       (SELECT count(*) FROM {C.FEATURES_TABLE}) AS rows,
+       CAST(count(*) OVER () AS INTEGER) AS columns
+FROM information_schema.columns WHERE table_name = '{C.FEATURES_TABLE}' AND column_name <> '{C.KEY}'
+"""
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per cleaned feature column, only columns that have some."""
     df = cleaned_features(spark, data_dir)

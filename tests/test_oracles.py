@@ -11,6 +11,7 @@ from tests.oracle import assert_same
 PAIRS = [
     (cleaning, "strip_strings"), (cleaning, "normalize_label"), (cleaning, "resolve_target"),
     (cleaning, "drop_index_columns"), (cleaning, "attach_labels"), (cleaning, "unmatched_records"),
+    (cleaning, "select_by_role"), (profiling, "table_structure"),
     (profiling, "null_counts"), (profiling, "null_percentage"), (profiling, "duplicate_count"),
     (profiling, "duplicate_groups"), (profiling, "numeric_summary"), (profiling, "iqr_outliers"),
     (profiling, "column_profile"), (profiling, "categorical_cardinality"), (profiling, "rare_categories"),
