@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabgate.functions.text import quote
-from tabgate.operators.ordered import exact_quantiles, exact_quantiles_of_counts, saved_counts
+from tabgate.operators.ordered import exact_quantiles, exact_quantiles_of_counts, prefix_sums, saved_counts
 
 
 def _rows_per_column(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
@@ -121,19 +121,19 @@ def category_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 def category_frequencies(df: DataFrame, cols: list[str]) -> DataFrame:
     """column_name, value, n, share of non-null rows, rank (n desc, value asc, null last).
 
-    The rank window runs over the per-value table, one partition per column;
-    it holds distinct values, not rows.
+    The rank is a running count in (-n, value) order through the bucketed
+    prefix sums, so a column with many distinct values is not ranked in one task.
     """
     counts = category_counts(df, cols)
-    per_col = Window.partitionBy("column_name")
-    order = Window.partitionBy("column_name").orderBy(
-        F.col("n").desc(), F.col("value").asc_nulls_last())
-    non_null = F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).over(per_col)
-    return counts.select(
+    non_null = (counts.where(F.col("value").isNotNull()).groupBy("column_name")
+                .agg(F.sum("n").alias("_nn")))
+    keyed = counts.select("column_name", "value", "n", (-F.col("n")).alias("_k"),
+                          F.col("value").isNull().cast("int").alias("_null"), F.lit(1).alias("_one"))
+    ranked = prefix_sums(keyed, ["column_name"], ["_k", "_null", "value"], ["_one"])
+    return ranked.join(F.broadcast(non_null), "column_name", "left").select(
         "column_name", "value", "n",
-        F.when(F.col("value").isNotNull(), F.try_divide(F.col("n").cast("double"), non_null))
-        .alias("share"),
-        F.row_number().over(order).cast("int").alias("rank"))
+        F.when(F.col("value").isNotNull(), F.try_divide(F.col("n").cast("double"), F.col("_nn"))).alias("share"),
+        (F.col("_one_before") + 1).cast("int").alias("rank"))
 
 
 def categorical_stats(df: DataFrame, cols: list[str], rare_share: float = 0.01) -> DataFrame:
