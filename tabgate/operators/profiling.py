@@ -8,7 +8,7 @@ value holding a third of the rows costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgate.functions.text import quote
@@ -186,6 +186,6 @@ def class_distribution(labels: DataFrame, label: str = "label") -> DataFrame:
     """label, n, share (unrounded), over non-null labels."""
     counts = (labels.where(F.col(label).isNotNull())
               .groupBy(label).agg(F.count(F.lit(1)).alias("n")))
-    total = F.sum("n").over(Window.partitionBy(F.lit(1)))
-    return counts.select(F.col(label).alias("label"), "n",
-                         (F.col("n") / total).alias("share"))
+    total = counts.agg(F.sum("n").alias("_t")).withColumn("_j", F.lit(0))
+    return (counts.withColumn("_j", F.lit(0)).join(F.broadcast(total), "_j")
+            .select(F.col(label).alias("label"), "n", (F.col("n") / F.col("_t")).alias("share")))
