@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgate.llm import decontamination, packing, quality, secrets, warc
+from tabgate.llm import decontamination, near_duplicates, packing, quality, secrets, warc
 from tabgate.llm.columns import read_table
 from tabgate.session import fresh_dir
 
@@ -52,3 +52,9 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archive(spark, path).select(
         "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links to others."""
+    classes = near_duplicates.similarity_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links")
