@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgate.llm import decontamination, near_duplicates, packing, quality, secrets, warc
+from tabgate.llm import decontamination, near_duplicates, packing, pii, quality, secrets, warc
 from tabgate.llm.columns import read_table
 from tabgate.session import fresh_dir
 
@@ -58,3 +58,20 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links to others."""
     classes = near_duplicates.similarity_classes(read_table(spark, data_dir, "documents"))
     return classes.select("doc_id", "class_id", "n_links")
+
+
+def _count(kind: str) -> Column:
+    return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by format, a digest of those spans, and all spans as text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", pii.find_personal_data(docs).alias("found"))
+    known = F.filter("found", lambda s: s["kind"].isin(*pii.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *[_count(kind).alias(f"n_{kind}") for kind in pii.BASE_KINDS],
+        F.sha2(secrets.joined(known), 256).alias("base_sha256"),
+        secrets.joined(F.col("found")).alias("spans"),
+    )
