@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgate.llm import decontamination, near_duplicates, packing, pii, quality, secrets, warc
+from tabgate.llm import decontamination, main_text, near_duplicates, packing, pii, quality, secrets, warc
 from tabgate.llm.columns import read_table
 from tabgate.session import fresh_dir
 
@@ -75,3 +75,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secrets.joined(known), 256).alias("base_sha256"),
         secrets.joined(F.col("found")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text.with_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
