@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgate.llm import decontamination, main_text, near_duplicates, packing, pii, quality, secrets, warc
+from tabgate.llm import repeated_passages as repeated
 from tabgate.llm.columns import read_table
 from tabgate.session import fresh_dir
 
@@ -81,3 +82,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = main_text.with_main_text(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that repeat an earlier document, with what they repeat and their cluster."""
+    return repeated.find_repeated_passages(read_table(spark, data_dir, "documents"))
