@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,20 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage so that a lost executor costs a read, not a new
     computation, and gives the planner the table's true size.
     """
-    path = fresh_dir(df.sparkSession, purpose)
+    return stored_at(df, fresh_dir(df.sparkSession, purpose))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder under the shared work folder for tables that are needed only inside the `with` block."""
+    path = fresh_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
