@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgate.llm import decontamination, main_text, near_duplicates, packing, pii, quality, secrets, warc
+from tabgate.llm import repeated_bytes
 from tabgate.llm import repeated_passages as repeated
 from tabgate.llm.columns import read_table
 from tabgate.session import fresh_dir
@@ -87,3 +88,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of documents that repeat an earlier document, with what they repeat and their cluster."""
     return repeated.find_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the byte strings that an earlier one has."""
+    return repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
