@@ -27,15 +27,16 @@ from tabgate.operators.ordered import prefix_sums, saved_counts
 
 def ks_distance(baseline_long: DataFrame | None, production_long: DataFrame | None,
                 group_cols: list[str] = (), production_counts: DataFrame | None = None,
-                baseline_counts: DataFrame | None = None) -> DataFrame:
+                baseline_counts: DataFrame | None = None,
+                expected: DataFrame | None = None) -> DataFrame:
     """``group_cols, column_name, n_baseline, n_production, ks_statistic``.
 
     ``baseline_long`` has ``column_name, value``; ``production_long`` has
     ``group_cols, column_name, value``; or pass ``production_counts`` with
     ``group_cols, column_name, value, _np`` instead (and ``baseline_counts``
     with ``column_name, value, _nb`` for the baseline). Nulls are dropped per side. One row
-    per (group, column) present in production, and per baseline column when
-    there are no groups; a side with no values gives a null distance.
+    per row of ``expected`` (``group_cols, column_name``), or without it per
+    (group, column) with production values; a side with no values gives a null distance.
     """
     group_cols = list(group_cols)
     b = (baseline_counts if baseline_counts is not None
@@ -71,14 +72,20 @@ def ks_distance(baseline_long: DataFrame | None, production_long: DataFrame | No
     fp_before = F.col("_np_before") / npd
     gap = F.greatest(F.abs(fb_incl - fp_incl), F.abs(fb_before - fp_before))
     dist = points.groupBy(*group_cols, "column_name").agg(F.max(gap).alias("_d"))
-    out = (n_p.join(dist, group_cols + ["column_name"], "left")
+    rows = n_p if expected is None else expected.join(n_p, group_cols + ["column_name"], "left")
+    out = (rows.join(dist, group_cols + ["column_name"], "left")
            .join(F.broadcast(n_b), "column_name", "left"))
     return out.select(*group_cols, "column_name",
                       F.coalesce("n_baseline", F.lit(0)).cast("long").alias("n_baseline"),
-                      F.col("n_production").cast("long"),
+                      F.coalesce("n_production", F.lit(0)).cast("long").alias("n_production"),
                       F.when(F.col("n_baseline") > 0, F.col("_d")).alias("ks_statistic"))
 
 
+def per_column(groups: DataFrame, columns: list[str]) -> DataFrame:
+    """Every row of ``groups`` with each column name: the rows a drift report owes."""
+    return groups.withColumn("column_name", F.explode(F.array(*[F.lit(c) for c in columns])))
+
+
 def with_pvalues(ks: DataFrame, params: DriftParams = DEFAULT_DRIFT) -> DataFrame:
     """Add ``p_value`` and ``drift`` (p below alpha); an empty side gives null and no drift."""
     n_eff = effective_n(F.col("n_baseline"), F.col("n_production"))

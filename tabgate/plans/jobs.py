@@ -331,10 +331,10 @@ END_TO_END_SCHEMA = ("status string, quality_score int, n_train bigint, n_valida
 
 
 def register_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage and publish the run; the manifest row."""
+    """Run every stage and publish the run, unless the quality gate fails; the manifest row."""
     run = new_run_folder(spark)
     ingest(spark, data_dir, run)
-    validate(spark, run, raise_on_failure=False)
+    validate(spark, run)
     pre, _ = build_features(spark, run)
     train(spark, run, pre)
     evaluate(spark, run)

@@ -136,7 +136,8 @@ def log_values(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """KS distance per numeric feature: cleaned features against the log's inputs."""
-    return D.ks_distance(baseline_values(spark, data_dir), log_values(spark, data_dir))
+    expected = D.per_column(spark.range(1).select(), list(C.NUMERIC_FEATURES))
+    return D.ks_distance(baseline_values(spark, data_dir), log_values(spark, data_dir), expected=expected)
 
 
 def _log_long_sql():
@@ -149,6 +150,10 @@ def _base_long_sql():
     return " UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM f" for c in C.NUMERIC_FEATURES)
 
 
+def _columns_sql():
+    return " UNION ALL ".join(f"SELECT '{c}' AS column_name" for c in C.NUMERIC_FEATURES)
+
+
 def _ks_sql(prod_sql: str, group: str | None) -> str:
     g = f"{group}, " if group else ""
     gj = f"p.{group} = x.{group} AND " if group else ""
@@ -157,7 +162,9 @@ WITH f AS ({CLEANED_FEATURES_SQL}),
 b AS (SELECT column_name, value FROM ({_base_long_sql()}) WHERE value IS NOT NULL),
 p AS (SELECT {g}column_name, value FROM ({prod_sql}) WHERE value IS NOT NULL),
 nb AS (SELECT column_name, count(*) AS n FROM b GROUP BY column_name),
-np AS (SELECT {g}column_name, count(*) AS m FROM p GROUP BY ALL),
+k AS ({f"SELECT DISTINCT {g}column_name FROM ({prod_sql})" if group else _columns_sql()}),
+np AS (SELECT {"k." + group + ", " if group else ""}k.column_name, count(p.value) AS m
+       FROM k LEFT JOIN p ON {f"p.{group} = k.{group} AND " if group else ""}p.column_name = k.column_name GROUP BY ALL),
 pts AS (SELECT DISTINCT {g}column_name, value FROM p),
 x AS (SELECT {g}pts.column_name, pts.value,
         (SELECT count(*) FROM b WHERE b.column_name = pts.column_name AND b.value <= pts.value) AS cb,
@@ -225,8 +232,9 @@ SELECT CASE WHEN n_production = 0 THEN 'no_data' WHEN (SELECT bool_or(drift) FRO
 
 def log_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """KS drift of the log's numeric inputs against the baseline, per model run."""
+    runs_in_log = prediction_log_scan(spark, data_dir).select("run_id").where("run_id is not null").distinct()
     ks = D.ks_distance(baseline_values(spark, data_dir), log_values(spark, data_dir, keep=("run_id",)),
-                       ["run_id"])
+                       ["run_id"], expected=D.per_column(runs_in_log, list(C.NUMERIC_FEATURES)))
     verdicts = D.with_pvalues(ks)
     runs = read_table(spark, data_dir, C.MODEL_RUNS_TABLE).select("run_id", "created_at")
     return (verdicts.join(F.broadcast(runs), "run_id", "left")

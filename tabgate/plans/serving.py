@@ -41,9 +41,10 @@ def score_batch(spark: SparkSession, checked: DataFrame, run: J.RunFolder, run_i
     pre = Preprocessor.load(spark, run.path("preprocessor"))
     model = LogisticModel.load(spark, run.path("model"))
     results_path = fresh_dir(spark, "scored_requests")
-    score_checked(pre, model, checked).withColumn("scored_at", F.current_timestamp()) \
-        .write.mode("overwrite").partitionBy("accepted").parquet(results_path)
-    results = spark.read.parquet(results_path)
+    scored = (score_checked(pre, model, checked).withColumn("scored_at", F.current_timestamp())
+              .withColumn("accepted", F.col("accepted").cast("string")))
+    scored.write.mode("overwrite").partitionBy("accepted").parquet(results_path)
+    results = spark.read.schema(scored.schema).parquet(results_path)
     accepted = results.where(F.col("accepted") == "true")
     append_log(accepted.select("log_id", *C.FEATURES, "prediction", "probability", "scored_at"), run_id, log_path)
     results.where(F.col("accepted") == "false").select(

@@ -16,6 +16,8 @@ from tabgate.functions.text import quote
 from tabgate.sources.tables import path_exists
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Java also casts text such as "10d" and "5f", which are not numbers in a file.
+NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +33,7 @@ def infer_types(text: DataFrame) -> dict[str, str]:
         x = F.col(quote(c))
         is_int = x.rlike(INTEGER_TEXT) & x.try_cast("bigint").isNotNull()
         aggs += [F.count_if(x.isNotNull() & ~is_int).alias(f"_i{i}"),
-                 F.count_if(x.isNotNull() & x.try_cast("double").isNull()).alias(f"_d{i}")]
+                 F.count_if(x.isNotNull() & ~x.rlike(NUMBER_TEXT)).alias(f"_d{i}")]
     row = text.agg(*aggs).first()
     types = {}
     for i, c in enumerate(text.columns):

@@ -17,10 +17,10 @@ LOG_SCHEMA = (
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The raw log; a missing path gives an empty table with the log's schema."""
+    """The raw log; a missing or empty path gives an empty table with the log's schema."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.parquet(path)
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
 def flatten_log(log: DataFrame) -> DataFrame:

@@ -45,6 +45,7 @@ def start_drift_check(requests: DataFrame, baseline_long: DataFrame, out: str, c
                       available_now: bool = True):
     counts = value_counts_stream(requests)
     spark = requests.sparkSession
+    expected = D.per_column(spark.range(1).select(), list(C.NUMERIC_FEATURES))
     base_counts = saved_counts(baseline_long, ["column_name"], "value", "_nb")
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
@@ -52,7 +53,7 @@ def start_drift_check(requests: DataFrame, baseline_long: DataFrame, out: str, c
             f"{out}/counts/batch_id={batch_id}")
         current = latest_counts(spark, f"{out}/counts")
         verdicts = D.with_pvalues(D.ks_distance(None, None, production_counts=current,
-                                                baseline_counts=base_counts))
+                                                baseline_counts=base_counts, expected=expected))
         verdicts.select(*OUTPUT_COLUMNS, F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(
             f"{out}/latest")
 
