@@ -62,7 +62,7 @@ def ks_distance(baseline_long: DataFrame | None, production_long: DataFrame | No
     fp = prefix_sums(p, group_cols + ["column_name"], ["value"], ["_np"]).withColumn("_g", gkey)
     points = (fp.join(fb, ["column_name", "value", "_g"])
               .join(at_value, ["column_name", "value"], "left")
-              .join(F.broadcast(n_b), "column_name", "left")
+              .join(n_b, "column_name", "left")
               .join(n_p, group_cols + ["column_name"]))
     nb = F.col("n_baseline").cast("double")
     npd = F.col("n_production").cast("double")
@@ -74,7 +74,7 @@ def ks_distance(baseline_long: DataFrame | None, production_long: DataFrame | No
     dist = points.groupBy(*group_cols, "column_name").agg(F.max(gap).alias("_d"))
     rows = n_p if expected is None else expected.join(n_p, group_cols + ["column_name"], "left")
     out = (rows.join(dist, group_cols + ["column_name"], "left")
-           .join(F.broadcast(n_b), "column_name", "left"))
+           .join(n_b, "column_name", "left"))
     return out.select(*group_cols, "column_name",
                       F.coalesce("n_baseline", F.lit(0)).cast("long").alias("n_baseline"),
                       F.coalesce("n_production", F.lit(0)).cast("long").alias("n_production"),

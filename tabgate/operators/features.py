@@ -1,32 +1,30 @@
 """The preprocessor: median fill and standard scaling of numeric columns,
 mode fill and one-hot encoding of categorical columns.
 
-Fitting is a fixed number of aggregates over the table (exact medians through
-the bucketed rank helper, then one pass for means and population standard
-deviations, one ``groupBy(column, value)`` for modes and vocabularies). The
-fitted state is small -- a row per numeric column and a row per category --
-and is kept as two tables. Transforming compiles that state into plain
-column expressions, so batches and streams are transformed identically and
-inside whole-stage code generation.
+Fitting is a fixed number of aggregates over the table. A column's median,
+mean, scale and mode are single values. Its categories can be many, so they
+stay a table with one row per output feature, and encoding looks values up
+there by joins: small vocabularies are broadcast by the planner, large ones
+are joined like any other table. Batches and streams are encoded alike.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgate.functions.text import quote
-from tabgate.operators.ordered import exact_quantiles
+from tabgate.operators.ordered import exact_quantiles, in_ranges, prefix_sums
 from tabgate.operators.profiling import category_counts, long_values
+from tabgate.session import saved_table
 
-# Largest vocabulary a categorical column may have; above it the fit fails
-# rather than build an enormous encoding.
-MAX_VOCABULARY = 50_000
-
-NUMERIC_STATS_SCHEMA = "column_name string, position int, median double, mean double, scale double"
-VOCABULARY_SCHEMA = "column_name string, position int, mode string, category string, category_index int"
+NUMERIC_SCHEMA = "column_name string, position int, median double, mean double, scale double"
+CATEGORICAL_SCHEMA = "column_name string, position int, mode string, size int"
+FEATURES_SCHEMA = "position int, feature string, source_column string, column_number int, category string"
 
 
 @dataclass(frozen=True)
@@ -39,38 +37,39 @@ class NumericState:
 
 @dataclass(frozen=True)
 class CategoricalState:
+    """``mode`` fills nulls (None leaves them as they are); ``size`` counts the indicators."""
+
     column: str
     mode: str | None
-    vocabulary: tuple[str, ...]
+    size: int
+
+
+def _key(column_number: Column, category: Column) -> Column:
+    """One string for a column and its value; a null value is a key of its own."""
+    number = column_number.cast("string")
+    return F.coalesce(F.concat(number, F.lit(":"), category), number)
 
 
 @dataclass(frozen=True)
 class Preprocessor:
     """Fitted state. Output order: numeric columns, then each categorical
-    column's categories in sorted order."""
+    column's categories in sorted order, then its nulls if they are a category.
+
+    ``features`` has one row per output feature (``FEATURES_SCHEMA``);
+    ``column_number`` counts the categorical columns and is null for numeric ones.
+    """
 
     numeric: tuple[NumericState, ...]
     categorical: tuple[CategoricalState, ...]
+    features: DataFrame
 
     @property
     def input_columns(self) -> list[str]:
         return [s.column for s in self.numeric] + [s.column for s in self.categorical]
 
     @property
-    def feature_names(self) -> list[str]:
-        names = [s.column for s in self.numeric]
-        for s in self.categorical:
-            names += [f"{s.column}_{v}" for v in s.vocabulary]
-        return names
-
-    @property
-    def source_columns(self) -> list[str]:
-        cols = [s.column for s in self.numeric]
-        for s in self.categorical:
-            cols += [s.column] * len(s.vocabulary)
-        return cols
-
-    # -- column expressions -------------------------------------------------
+    def n_features(self) -> int:
+        return len(self.numeric) + sum(s.size for s in self.categorical)
 
     def filled_numeric(self, s: NumericState) -> Column:
         return F.coalesce(F.col(quote(s.column)).cast("double"), F.lit(s.median).cast("double"))
@@ -81,73 +80,74 @@ class Preprocessor:
     def filled_category(self, s: CategoricalState) -> Column:
         return F.coalesce(F.col(quote(s.column)), F.lit(s.mode).cast("string"))
 
-    def indicators(self, s: CategoricalState) -> list[Column]:
-        filled = self.filled_category(s)
-        return [filled.isNull().cast("double") if v is None
-                else F.coalesce((filled == F.lit(v)).cast("double"), F.lit(0.0))
-                for v in s.vocabulary]
-
-    def feature_array(self) -> Column:
-        """All features as one ``array<double>`` in ``feature_names`` order."""
-        parts = [self.scaled_numeric(s) for s in self.numeric]
-        for s in self.categorical:
-            parts += self.indicators(s)
-        return F.array(*parts)
-
-    def margin(self, weights: dict[str, float], intercept: float) -> Column:
-        """``intercept + sum(weight x feature)`` without materialising the features.
-
-        Numeric terms are arithmetic on the scaled value; each categorical
-        column adds the weight of its (filled) category through a literal map
-        lookup, 0 for an unseen value.
+    def look_up(self, df: DataFrame, table: DataFrame, value: str) -> DataFrame:
+        """Add ``_{value}_0``, ``_{value}_1``...: ``value`` of each categorical column's category.
+
+        ``table`` has ``column_number``, ``category`` and ``value``; a category
+        that it lacks gives null.
         """
-        total = F.lit(float(intercept))
-        for s in self.numeric:
-            w = weights.get(s.column, 0.0)
-            if w:
-                total = total + F.lit(float(w)) * self.scaled_numeric(s)
-        for s in self.categorical:
-            entries = [(v, weights.get(f"{s.column}_{v}", 0.0)) for v in s.vocabulary]
-            entries = [(v, w) for v, w in entries if w]
-            if not entries:
-                continue
-            lookup = F.create_map(*[x for v, w in entries for x in (F.lit(v), F.lit(float(w)))])
-            total = total + F.coalesce(F.try_element_at(lookup, self.filled_category(s)), F.lit(0.0))
-        return total
-
-    # -- persistence --------------------------------------------------------
-
-    def numeric_table(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
-            [(s.column, i, s.median, s.mean, s.scale) for i, s in enumerate(self.numeric)],
-            NUMERIC_STATS_SCHEMA)
-
-    def vocabulary_table(self, spark: SparkSession) -> DataFrame:
-        rows = []
+        keyed = table.where("column_number is not null").select(
+            _key(F.col("column_number"), F.col("category")).alias("_key"), value)
         for i, s in enumerate(self.categorical):
-            if not s.vocabulary:
-                rows.append((s.column, i, s.mode, None, None))
-            for j, v in enumerate(s.vocabulary):
-                rows.append((s.column, i, s.mode, v, j))
-        return spark.createDataFrame(rows, VOCABULARY_SCHEMA)
+            own = keyed.select(F.col("_key").alias(f"_key_{i}"), F.col(value).alias(f"_{value}_{i}"))
+            df = df.join(own, _key(F.lit(i), self.filled_category(s)) == F.col(f"_key_{i}"), "left").drop(f"_key_{i}")
+        return df
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.numeric_table(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/numeric_stats")
-        self.vocabulary_table(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/vocabulary")
+        numeric = [(s.column, i, s.median, s.mean, s.scale) for i, s in enumerate(self.numeric)]
+        categorical = [(s.column, i, s.mode, s.size) for i, s in enumerate(self.categorical)]
+        spark.createDataFrame(numeric, NUMERIC_SCHEMA).coalesce(1).write.parquet(f"{path}/numeric")
+        spark.createDataFrame(categorical, CATEGORICAL_SCHEMA).coalesce(1).write.parquet(f"{path}/categorical")
+        self.features.write.parquet(f"{path}/features")
+        spark.createDataFrame(list(enumerate(self.input_columns)), "position int, column_name string") \
+            .coalesce(1).write.parquet(f"{path}/input_columns")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Preprocessor":
-        num = sorted(spark.read.parquet(f"{path}/numeric_stats").collect(), key=lambda r: r.position)
-        voc = spark.read.parquet(f"{path}/vocabulary").collect()
-        cats: dict[int, tuple[str, str | None, list[tuple[int, str]]]] = {}
-        for r in voc:
-            entry = cats.setdefault(r.position, (r.column_name, r.mode, []))
-            if r.category is not None:
-                entry[2].append((r.category_index, r.category))
+        numeric = spark.read.schema(NUMERIC_SCHEMA).parquet(f"{path}/numeric").orderBy("position").collect()
+        categorical = spark.read.schema(CATEGORICAL_SCHEMA).parquet(f"{path}/categorical").orderBy("position").collect()
         return Preprocessor(
-            tuple(NumericState(r.column_name, r.median, r.mean, r.scale) for r in num),
-            tuple(CategoricalState(c, m, tuple(v for _, v in sorted(vs)))
-                  for _, (c, m, vs) in sorted(cats.items())))
+            tuple(NumericState(r.column_name, r.median, r.mean, r.scale) for r in numeric),
+            tuple(CategoricalState(r.column_name, r.mode, r["size"]) for r in categorical),
+            spark.read.schema(FEATURES_SCHEMA).parquet(f"{path}/features"))
+
+
+def _fit_numeric(df: DataFrame, cols: list[str]) -> tuple[NumericState, ...]:
+    if not cols:
+        return ()
+    found = exact_quantiles(long_values(df, cols), ["column_name"], "value", {"median": 0.5})
+    medians = {r.column_name: r.median for r in found.collect()}
+    filled = [F.coalesce(F.col(quote(c)).cast("double"), F.lit(medians.get(c)).cast("double")) for c in cols]
+    row = df.agg(*[F.avg(x).alias(f"_m{i}") for i, x in enumerate(filled)],
+                 *[F.stddev_pop(x).alias(f"_s{i}") for i, x in enumerate(filled)]).first()
+    return tuple(NumericState(c, medians.get(c), row[f"_m{i}"], float(row[f"_s{i}"] or 1.0))
+                 for i, c in enumerate(cols))
+
+
+def _fit_categorical(df: DataFrame, cols: list[str], first: int,
+                     null_policy: str) -> tuple[tuple[CategoricalState, ...], DataFrame]:
+    """The columns' states and their rows of ``features``, from position ``first`` on."""
+    counts = in_ranges(category_counts(df, cols), ["column_name", "value"])
+    known = F.col("value").isNotNull()
+    stats = {r.column_name: r for r in counts.groupBy("column_name").agg(
+        F.count("value").alias("known"), F.bool_or(~known).alias("nulls"),
+        F.min_by("value", F.when(known, F.struct((-F.col("n")).alias("k"), "value"))).alias("mode")).collect()}
+    states, places = [], []
+    for i, c in enumerate(cols):
+        own = stats.get(c)
+        of_null = bool(own and own.nulls and null_policy == "category")
+        size = (own.known if own else 0) + of_null
+        states.append(CategoricalState(c, own.mode if own and null_policy == "mode" else None, size))
+        places.append((c, i, first, first + size - 1 if of_null else None))
+        first += size
+    places = df.sparkSession.createDataFrame(
+        places, "column_name string, column_number int, first int, null_position int")
+    ranked = prefix_sums(counts.withColumn("_known", known.cast("int")), ["column_name"], ["value"], ["_known"])
+    rows = ranked.join(places, "column_name").select(
+        F.when(known, F.col("first") + F.col("_known_before")).otherwise(F.col("null_position")).cast("int").alias("position"),
+        F.concat("column_name", F.lit("_"), F.coalesce("value", F.lit("None"))).alias("feature"),
+        F.col("column_name").alias("source_column"), "column_number", F.col("value").alias("category"))
+    return tuple(states), rows.where("position is not null")
 
 
 def fit_preprocessor(df: DataFrame, numeric_cols: list[str], categorical_cols: list[str],
@@ -155,56 +155,48 @@ def fit_preprocessor(df: DataFrame, numeric_cols: list[str], categorical_cols: l
     """Fit medians, means, scales, modes and sorted vocabularies over all rows.
 
     ``null_policy="mode"`` fills categorical nulls with the mode;
-    ``"category"`` keeps them as a category of their own (encoded last).
+    ``"category"`` keeps them: a column with nulls gets one more feature,
+    ``{column}_None``, and later nulls of a column fitted without any give all zeros.
     """
-    numeric_cols = list(numeric_cols)
-    categorical_cols = list(categorical_cols)
-    medians = {}
-    if numeric_cols:
-        q = exact_quantiles(long_values(df, numeric_cols), ["column_name"], "value", {"median": 0.5})
-        medians = {r.column_name: r.median for r in q.collect()}
-    filled = {c: F.coalesce(F.col(quote(c)).cast("double"), F.lit(medians.get(c)).cast("double"))
-              for c in numeric_cols}
-    moments = {}
-    if numeric_cols:
-        row = df.agg(*[F.avg(filled[c]).alias(f"_m{i}") for i, c in enumerate(numeric_cols)],
-                     *[F.stddev_pop(filled[c]).alias(f"_s{i}") for i, c in enumerate(numeric_cols)]).first()
-        moments = {c: (row[f"_m{i}"], row[f"_s{i}"]) for i, c in enumerate(numeric_cols)}
-    numeric = tuple(
-        NumericState(c, medians.get(c), moments[c][0],
-                     1.0 if not moments[c][1] else float(moments[c][1]))
-        for c in numeric_cols)
-
-    categorical = []
+    numeric = _fit_numeric(df, list(numeric_cols))
+    features = df.sparkSession.createDataFrame(
+        [(i, s.column, s.column, None, None) for i, s in enumerate(numeric)], FEATURES_SCHEMA)
+    categorical = ()
     if categorical_cols:
-        counts = category_counts(df, categorical_cols)
-        cap = (MAX_VOCABULARY + 1) * len(categorical_cols)
-        rows = counts.limit(cap + 1).collect()
-        sizes: dict[str, int] = {}
-        for r in rows:
-            sizes[r.column_name] = sizes.get(r.column_name, 0) + 1
-        too_big = [c for c, k in sizes.items() if k > MAX_VOCABULARY]
-        if too_big or len(rows) > cap:
-            raise ValueError(f"more than {MAX_VOCABULARY} categories in {too_big or categorical_cols}; "
-                             "refusing to one-hot encode")
-        per_col: dict[str, list[tuple[str | None, int]]] = {c: [] for c in categorical_cols}
-        for r in rows:
-            per_col[r.column_name].append((r.value, r.n))
-        for c in categorical_cols:
-            non_null = [(v, n) for v, n in per_col[c] if v is not None]
-            mode = min(non_null, key=lambda vn: (-vn[1], _code_points(vn[0])))[0] if non_null else None
-            vocab = sorted((v for v, _ in non_null), key=_code_points)
-            if null_policy == "category" and any(v is None for v, _ in per_col[c]):
-                mode = None
-                vocab.append(None)
-            categorical.append(CategoricalState(c, mode, tuple(vocab)))
-    return Preprocessor(numeric, tuple(categorical))
-
-
-def _code_points(s: str) -> tuple[int, ...]:
-    return tuple(ord(ch) for ch in s)
+        categorical, rows = _fit_categorical(df, list(categorical_cols), len(numeric), null_policy)
+        features = saved_table(features.unionByName(rows), "features")
+    return Preprocessor(numeric, categorical, features)
+
+
+def feature_vector(pre: Preprocessor, df: DataFrame, out: str = "features") -> DataFrame:
+    """Add a (sparse) MLlib vector: scaled numerics, then one-hot blocks.
+
+    Unseen values take the index behind the last category, which the encoder
+    drops, so they encode as all zeros.
+    """
+    firsts, at = [], len(pre.numeric)
+    for s in pre.categorical:
+        firsts.append(at)
+        at += s.size
+    work = pre.look_up(df, pre.features, "position")
+    numeric = [f"_num_{i}" for i in range(len(pre.numeric))]
+    indices = [f"_idx_{i}" for i in range(len(pre.categorical))]
+    vectors = [f"_vec_{i}" for i in range(len(pre.categorical))]
+    work = work.select(
+        *[quote(c) for c in df.columns],
+        *[pre.scaled_numeric(s).alias(n) for s, n in zip(pre.numeric, numeric)],
+        *[F.coalesce(F.col(f"_position_{i}") - firsts[i], F.lit(s.size)).cast("double").alias(indices[i])
+          for i, s in enumerate(pre.categorical)])
+    if indices:
+        sizes = df.sparkSession.createDataFrame(
+            [tuple(float(s.size) for s in pre.categorical)], ", ".join(f"{i} double" for i in indices))
+        encoder = OneHotEncoder(inputCols=indices, outputCols=vectors, dropLast=True, handleInvalid="error")
+        work = encoder.fit(sizes).transform(work)
+    assembled = VectorAssembler(inputCols=numeric + vectors, outputCol=out).transform(work)
+    return assembled.drop(*numeric, *indices, *vectors)
 
 
 def transform(pre: Preprocessor, df: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``features``, an array of doubles in feature order."""
-    return df.select(*[F.col(quote(k)) for k in keep], pre.feature_array().alias("features"))
+    vectors = feature_vector(pre, df.select(*[quote(c) for c in dict.fromkeys([*keep, *pre.input_columns])]), "_features")
+    return vectors.select(*[quote(k) for k in keep], vector_to_array("_features").alias("features"))

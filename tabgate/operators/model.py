@@ -7,9 +7,9 @@ unpenalised intercept. MLlib minimises ``(1 / sum(w)) * sum(w_i * logloss_i)
 distributed pass per iteration (tree aggregation of the gradient); the
 training rows are persisted for the duration of the fit.
 
-The fitted model is a coefficient table. Scoring compiles it into a native
-margin expression over the raw columns (see ``Preprocessor.margin``), which
-works on batches and streams alike and never builds a feature vector.
+The fitted model is a coefficient table. Scoring adds up scaled numeric values
+and the coefficients of a row's categories, looked up by joins, so it works on
+batches and streams alike and never builds a feature vector.
 """
 
 from __future__ import annotations
@@ -18,108 +18,88 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgate.config import NEGATIVE_CLASS, POSITIVE_CLASS
-from tabgate.operators.features import Preprocessor
+from tabgate.operators.features import FEATURES_SCHEMA, Preprocessor, feature_vector
+from tabgate.session import saved_table
 
 INTERCEPT = "(intercept)"
-COEFFICIENT_SCHEMA = "position int, feature string, coefficient double"
+MODEL_SCHEMA = f"{FEATURES_SCHEMA}, coefficient double"
 
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """``table`` has a row per feature and, last, the intercept (``MODEL_SCHEMA``);
+    ``weights`` repeats the coefficients of numeric columns by name."""
+
     intercept: float
     weights: dict[str, float]
-    feature_order: tuple[str, ...]
+    table: DataFrame
 
-    def coefficient_table(self, spark: SparkSession) -> DataFrame:
-        rows = [(i, f, float(self.weights.get(f, 0.0))) for i, f in enumerate(self.feature_order)]
-        rows.append((len(self.feature_order), INTERCEPT, float(self.intercept)))
-        return spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
+    def coefficient_table(self) -> DataFrame:
+        return self.table.select("position", "feature", "coefficient")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.coefficient_table(spark).coalesce(1).write.mode("overwrite").parquet(path)
+    def save(self, path: str) -> None:
+        self.table.write.parquet(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "LogisticModel":
-        rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r.position)
-        intercept = next(r.coefficient for r in rows if r.feature == INTERCEPT)
-        feats = [r for r in rows if r.feature != INTERCEPT]
-        return LogisticModel(intercept, {r.feature: r.coefficient for r in feats},
-                             tuple(r.feature for r in feats))
+        return LogisticModel.of(spark.read.schema(MODEL_SCHEMA).parquet(path))
 
+    @staticmethod
+    def of(table: DataFrame) -> "LogisticModel":
+        weights = {r.feature: r.coefficient for r in table.where("column_number is null").collect()}
+        return LogisticModel(weights.pop(INTERCEPT), weights, table)
 
-def feature_vector(pre: Preprocessor, df: DataFrame, out: str = "features") -> DataFrame:
-    """Add a (sparse) MLlib vector: scaled numerics, then one-hot blocks.
 
-    Categories are indexed by the fitted, sorted vocabulary; unseen values
-    and the 'keep' slot fall in the dropped last position, so they encode as
-    all zeros.
-    """
-    cols = []
-    work = df
-    for s in pre.numeric:
-        work = work.withColumn(f"_num_{s.column}", pre.scaled_numeric(s))
-        cols.append(f"_num_{s.column}")
-    idx_cols, vec_cols = [], []
-    for s in pre.categorical:
-        work = work.withColumn(f"_cat_{s.column}", pre.filled_category(s))
-        indexer = StringIndexerModel.from_labels(
-            [v for v in s.vocabulary], inputCol=f"_cat_{s.column}", outputCol=f"_idx_{s.column}",
-            handleInvalid="keep")
-        work = indexer.transform(work)
-        idx_cols.append(f"_idx_{s.column}")
-        vec_cols.append(f"_vec_{s.column}")
-    if idx_cols:
-        # The indexer's 'keep' slot (unseen values) is its last category, so
-        # dropLast removes exactly that slot and unseen values encode as zeros.
-        encoder = OneHotEncoder(inputCols=idx_cols, outputCols=vec_cols, dropLast=True,
-                                handleInvalid="error").fit(work)
-        work = encoder.transform(work)
-    assembled = VectorAssembler(inputCols=cols + vec_cols, outputCol=out).transform(work)
-    return assembled.drop(*cols, *idx_cols, *vec_cols, *[f"_cat_{s.column}" for s in pre.categorical])
+def with_intercept(features: DataFrame, n_features: int, intercept: float) -> DataFrame:
+    """A model's table from its features with their ``coefficient``, and the intercept."""
+    last = features.sparkSession.createDataFrame(
+        [(n_features, INTERCEPT, None, None, None, float(intercept))], MODEL_SCHEMA)
+    return features.unionByName(last)
 
 
 def fit_logistic(pre: Preprocessor, rows: DataFrame, label: str = "label",
-                 positive: str = POSITIVE_CLASS, weight_col: str | None = None,
-                 max_iter: int = 1000, tol: float = 1e-10) -> LogisticModel:
-    """Fit on labelled rows; ``weight_col`` defaults to balanced class weights."""
-    data = rows.withColumn("_y", (F.col(label) == positive).cast("double"))
-    if weight_col is None:
-        counts = data.groupBy("_y").agg(F.count(F.lit(1)).alias("_nc"))
-        n = data.count()
-        k = counts.count()
-        data = data.join(F.broadcast(counts), "_y").withColumn(
-            "_w", F.lit(float(n)) / (F.lit(float(k)) * F.col("_nc")))
-        weight_col = "_w"
-    total_weight = data.agg(F.sum(weight_col)).first()[0] or 1.0
-    vectors = feature_vector(pre, data).select("features", "_y", weight_col)
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+                 positive: str = POSITIVE_CLASS, max_iter: int = 1000, tol: float = 1e-10) -> LogisticModel:
+    """Fit on rows with a label, both classes weighted to the same total.
+
+    The rows are encoded and persisted once; their count per class gives all weights.
+    """
+    labelled = rows.withColumn("_y", (F.col(label) == positive).cast("double"))
+    vectors = feature_vector(pre, labelled).select("features", "_y").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr = LogisticRegression(featuresCol="features", labelCol="_y", weightCol=weight_col,
-                                regParam=1.0 / total_weight, elasticNetParam=0.0,
-                                standardization=False, fitIntercept=True, maxIter=max_iter,
-                                tol=tol, family="binomial")
-        fitted = lr.fit(vectors)
+        counts = {r["_y"]: r["count"] for r in vectors.groupBy("_y").count().collect()}
+        n = sum(counts.values())
+        weight = {y: n / (len(counts) * count) for y, count in counts.items()}
+        weighted = vectors.withColumn(
+            "_w", F.when(F.col("_y") == 1.0, weight.get(1.0, 1.0)).otherwise(weight.get(0.0, 1.0)))
+        fitted = LogisticRegression(
+            featuresCol="features", labelCol="_y", weightCol="_w", regParam=1.0 / max(n, 1), elasticNetParam=0.0,
+            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial").fit(weighted)
     finally:
         vectors.unpersist()
-    names = pre.feature_names
-    coefs = fitted.coefficients.toArray().tolist()
-    if len(coefs) != len(names):
-        raise AssertionError(f"{len(coefs)} coefficients for {len(names)} features")
-    return LogisticModel(float(fitted.intercept), dict(zip(names, coefs)), tuple(names))
+    coefficients = rows.sparkSession.createDataFrame(
+        list(enumerate(fitted.coefficients.toArray().tolist())), "position int, coefficient double")
+    table = with_intercept(pre.features.join(coefficients, "position"), pre.n_features, fitted.intercept)
+    return LogisticModel.of(saved_table(table, "model"))
 
 
 def score(pre: Preprocessor, model: LogisticModel, df: DataFrame,
           positive: str = POSITIVE_CLASS, negative: str = NEGATIVE_CLASS) -> DataFrame:
     """Add margin, p_positive, prediction (positive iff margin > 0) and
     probability (the predicted class's, so at least 0.5)."""
-    margin: Column = pre.margin(model.weights, model.intercept)
-    scored = df.withColumn("margin", margin)
+    found = pre.look_up(df, model.table.where("coefficient != 0"), "coefficient")
+    margin = F.lit(float(model.intercept))
+    for s in pre.numeric:
+        if model.weights.get(s.column):
+            margin = margin + F.lit(model.weights[s.column]) * pre.scaled_numeric(s)
+    for i in range(len(pre.categorical)):
+        margin = margin + F.coalesce(F.col(f"_coefficient_{i}"), F.lit(0.0))
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
-    return (scored.withColumn("p_positive", p)
+    return (found.withColumn("margin", margin)
+            .drop(*[f"_coefficient_{i}" for i in range(len(pre.categorical))])
+            .withColumn("p_positive", p)
             .withColumn("prediction", F.when(F.col("margin") > 0, positive).otherwise(negative))
             .withColumn("probability", F.greatest(F.col("p_positive"), 1 - F.col("p_positive"))))

@@ -2,81 +2,55 @@
 
 A window ``partitionBy(group).orderBy(x)`` sends a whole group to one task.
 When a group is a column of a large table, a class of a label, or a day of a
-log, that task holds most of the data. ``prefix_sums`` instead cuts each
-group into ordered buckets, totals each bucket, adds the totals of the
-earlier buckets as an offset (a small, broadcast table), and runs the window
-only inside a bucket. Any bucket function that never decreases along the
-order gives the exact result; the choice affects only the balance of the
-work. The default is equal-width buckets of ``sign(x) * ln(1 + |x|)``
-between the group's extremes: one native expression per row, and a heavy
-tail does not crowd most values into one bucket.
+log, that task holds most of the data. Here the table is range-partitioned by
+group and order instead, and each row keeps the number of its range.
+``prefix_sums`` totals each range, adds the totals of a group's earlier ranges
+as an offset, and runs the window only inside a range. Ranges come from a
+sample of the rows, so they are about equal however the values are spread, and
+their number follows ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabgate.session import work_root
+from tabgate.session import saved_table
 
-DEFAULT_BUCKETS = 64
+RANGE = "_range"
 
 
-def _signed_log(x: Column) -> Column:
-    return F.signum(x) * F.log1p(F.abs(x))
+def in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
+    """``df`` written in ranges of ``order_cols``, with each row's range number.
 
-
-def _width_buckets(df: DataFrame, group_cols: list[str], order_col: str, buckets: int) -> DataFrame:
-    """Add ``_bucket``: equal-width buckets of the signed log of ``order_col`` per group."""
-    scaled = _signed_log(F.col(order_col).cast("double"))
-    ranges = df.groupBy(*group_cols).agg(F.min(scaled).alias("_lo"), F.max(scaled).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width > 0, F.least(F.lit(buckets - 1), F.floor((scaled - F.col("_lo")) / width * buckets))) \
-        .otherwise(F.lit(0)).cast("int")
-    return (df.join(F.broadcast(ranges), group_cols, "left")
-            .withColumn("_bucket", F.coalesce(bucket, F.lit(0))).drop("_lo", "_hi"))
+    Range numbers rise with the order, and rows with equal keys share a range.
+    """
+    return saved_table(df.repartitionByRange(*order_cols).withColumn(RANGE, F.spark_partition_id()), "ranges")
 
 
-def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                sum_cols: list[str], buckets: int = DEFAULT_BUCKETS,
-                bucket_expr: Column | None = None) -> DataFrame:
+def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], sum_cols: list[str]) -> DataFrame:
     """Add ``{c}_before``: the sum of ``c`` over rows of the same group that
     come strictly earlier in ``order_cols`` order.
 
     ``order_cols`` must order the rows of a group totally (give a unique
-    tie-breaker), and the first of them must be numeric. Group columns must
-    not be null and should have modest cardinality (columns, classes, days,
-    runs): the per-group ranges and bucket offsets are broadcast.
-    ``bucket_expr``, if given, replaces the default buckets; it must never
-    decrease along the order.
+    tie-breaker), and group columns must not be null. ``df`` may come from
+    ``in_ranges`` with the same columns; otherwise it is put in ranges first.
     """
-    group_cols = list(group_cols)
-    order_cols = list(order_cols)
-    if not group_cols:
-        df = df.withColumn("_all", F.lit(0))
-        out = prefix_sums(df, ["_all"], order_cols, sum_cols, buckets, bucket_expr)
-        return out.drop("_all")
-    if bucket_expr is not None:
-        with_bucket = df.withColumn("_bucket", bucket_expr)
-    else:
-        with_bucket = _width_buckets(df, group_cols, order_cols[0], buckets)
-
-    totals = with_bucket.groupBy(*group_cols, "_bucket").agg(
-        *[F.sum(c).alias(c) for c in sum_cols])
-    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
+    ranged = df if RANGE in df.columns else in_ranges(df, [*group_cols, *order_cols])
+    totals = ranged.groupBy(*group_cols, RANGE).agg(*[F.sum(c).alias(c) for c in sum_cols])
+    earlier = Window.partitionBy(*group_cols).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *group_cols, "_bucket",
+        *group_cols, RANGE,
         *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_offset") for c in sum_cols])
 
-    within = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols).rowsBetween(
+    within = Window.partitionBy(*group_cols, RANGE).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1)
-    out = with_bucket.join(F.broadcast(offsets), group_cols + ["_bucket"], "inner")
+    out = ranged.join(offsets, [*group_cols, RANGE])
     for c in sum_cols:
         out = out.withColumn(
             f"{c}_before",
             F.col(f"_{c}_offset") + F.coalesce(F.sum(c).over(within), F.lit(0)))
-    return out.drop("_bucket", *[f"_{c}_offset" for c in sum_cols])
+    return out.drop(RANGE, *[f"_{c}_offset" for c in sum_cols])
 
 
 def value_counts(long_df: DataFrame, group_cols: list[str], value_col: str,
@@ -88,18 +62,16 @@ def value_counts(long_df: DataFrame, group_cols: list[str], value_col: str,
 
 def saved_counts(long_df: DataFrame, group_cols: list[str], value_col: str,
                  count_col: str = "_n") -> DataFrame:
-    """``value_counts`` computed once and checkpointed to the shared checkpoint folder.
+    """``value_counts`` computed once and written in ranges, ready for ``prefix_sums``.
 
-    Ranges, bucket totals, offsets and the final pass all read the per-value
-    table; checkpointing it means the large input is scanned and shuffled
-    once, and a lost executor does not send the plan back to the raw table.
+    Totals, offsets and the final pass all read the per-value table, so the
+    large input is scanned and shuffled once.
     """
-    work_root(long_df.sparkSession)
-    return value_counts(long_df, group_cols, value_col, count_col).checkpoint(eager=True)
+    return in_ranges(value_counts(long_df, group_cols, value_col, count_col), [*group_cols, value_col])
 
 
 def exact_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str,
-                    probs: dict[str, float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    probs: dict[str, float]) -> DataFrame:
     """Exact linearly interpolated quantiles per group, nulls skipped.
 
     For ``n`` sorted values the q-quantile interpolates between the values at
@@ -107,24 +79,16 @@ def exact_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str,
     and SQL's ``percentile_cont`` do. Returns ``group_cols, n`` and one
     column per entry of ``probs``; groups with no values are absent.
     """
-    if not group_cols:
-        out = exact_quantiles(long_df.withColumn("_all", F.lit(0)), ["_all"], value_col,
-                              probs, buckets)
-        return out.drop("_all")
     return exact_quantiles_of_counts(saved_counts(long_df, group_cols, value_col), group_cols,
-                                     value_col, probs, buckets)
+                                     value_col, probs)
 
 
 def exact_quantiles_of_counts(counts: DataFrame, group_cols: list[str], value_col: str,
-                              probs: dict[str, float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                              probs: dict[str, float]) -> DataFrame:
     """``exact_quantiles`` from a per-value table ``group_cols, value, _n``."""
-    if not group_cols:
-        out = exact_quantiles_of_counts(counts.withColumn("_all", F.lit(0)), ["_all"], value_col,
-                                        probs, buckets)
-        return out.drop("_all")
-    ranked = prefix_sums(counts, group_cols, [value_col], ["_n"], buckets)
+    ranked = prefix_sums(counts, group_cols, [value_col], ["_n"])
     totals = counts.groupBy(*group_cols).agg(F.sum("_n").alias("n"))
-    ranked = ranked.join(F.broadcast(totals), group_cols)
+    ranked = ranked.join(totals, group_cols)
     aggs = []
     for name, q in probs.items():
         pos = (F.col("n") - 1) * F.lit(q)

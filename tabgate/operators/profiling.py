@@ -103,7 +103,7 @@ def iqr_outliers(df: DataFrame, cols: list[str]) -> DataFrame:
     fences = q.select("column_name", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
     outside = ((F.col("value") < F.col("q1") - 1.5 * F.col("iqr"))
                | (F.col("value") > F.col("q3") + 1.5 * F.col("iqr")))
-    counted = (counts.join(F.broadcast(fences), "column_name")
+    counted = (counts.join(fences, "column_name")
                .groupBy("column_name", "q1", "q3", "iqr")
                .agg(F.sum(F.when(outside, F.col("_n")).otherwise(0)).cast("long").alias("outliers")))
     names = df.sparkSession.createDataFrame(list(enumerate(cols, 1)), "ordinal int, column_name string")
@@ -121,8 +121,8 @@ def category_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 def category_frequencies(df: DataFrame, cols: list[str]) -> DataFrame:
     """column_name, value, n, share of non-null rows, rank (n desc, value asc, null last).
 
-    The rank is a running count in (-n, value) order through the bucketed
-    prefix sums, so a column with many distinct values is not ranked in one task.
+    The rank is a running count in (-n, value) order through ``prefix_sums``,
+    so a column with many distinct values is not ranked in one task.
     """
     counts = category_counts(df, cols)
     non_null = (counts.where(F.col("value").isNotNull()).groupBy("column_name")
@@ -130,7 +130,7 @@ def category_frequencies(df: DataFrame, cols: list[str]) -> DataFrame:
     keyed = counts.select("column_name", "value", "n", (-F.col("n")).alias("_k"),
                           F.col("value").isNull().cast("int").alias("_null"), F.lit(1).alias("_one"))
     ranked = prefix_sums(keyed, ["column_name"], ["_k", "_null", "value"], ["_one"])
-    return ranked.join(F.broadcast(non_null), "column_name", "left").select(
+    return ranked.join(non_null, "column_name", "left").select(
         "column_name", "value", "n",
         F.when(F.col("value").isNotNull(), F.try_divide(F.col("n").cast("double"), F.col("_nn"))).alias("share"),
         (F.col("_one_before") + 1).cast("int").alias("rank"))
@@ -145,7 +145,7 @@ def categorical_stats(df: DataFrame, cols: list[str], rare_share: float = 0.01)
     """
     counts = category_counts(df, cols).where(F.col("value").isNotNull())
     totals = counts.groupBy("column_name").agg(F.sum("n").alias("_nn"))
-    stats = (counts.join(F.broadcast(totals), "column_name")
+    stats = (counts.join(totals, "column_name")
              .groupBy("column_name")
              .agg(F.count(F.lit(1)).alias("cardinality"),
                   F.count_if(F.col("n") < F.lit(rare_share) * F.col("_nn")).alias("rare_count"),

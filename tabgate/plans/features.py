@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tabgate import config as C
 from tabgate.operators.cleaning import numeric_columns, string_columns
-from tabgate.operators.features import Preprocessor, fit_preprocessor
+from tabgate.operators.features import Preprocessor, fit_preprocessor, transform
+from tabgate.operators.profiling import categorical_stats
 from tabgate.plans.common import CLEANED_FEATURES_SQL, cleaned_features
+from tabgate.session import fresh_dir
 
 
 def fit_census_preprocessor(features: DataFrame) -> Preprocessor:
@@ -49,8 +51,9 @@ FROM m, s
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned string features with nulls replaced by the column's most frequent value."""
     df = cleaned_features(spark, data_dir)
-    pre = fit_preprocessor(df, [], string_columns(df))
-    return df.select(C.KEY, *[pre.filled_category(s).alias(s.column) for s in pre.categorical])
+    cols = string_columns(df)
+    modes = {r.column_name: r["mode"] for r in categorical_stats(df, cols).collect()}
+    return df.select(C.KEY, *[F.coalesce(c, F.lit(modes[c])).alias(c) for c in cols])
 
 
 def _mode_sql(c: str) -> str:
@@ -67,10 +70,18 @@ IMPUTE_MODE_SQL = f"WITH f AS ({CLEANED_FEATURES_SQL}) {MODE_FILLED_FEATURES_SQL
 
 
 def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature row as one array: scaled numerics, then one-hot indicators."""
+    """Each feature row as one array: scaled numerics, then one-hot indicators.
+
+    The fitted state is saved and loaded back, as every later table or stream does.
+    """
     df = cleaned_features(spark, data_dir)
-    pre = fit_census_preprocessor(df)
-    return df.select(C.KEY, pre.feature_array().alias("features"))
+    return transform(saved_and_loaded(spark, fit_census_preprocessor(df)), df, [C.KEY])
+
+
+def saved_and_loaded(spark: SparkSession, pre: Preprocessor) -> Preprocessor:
+    path = fresh_dir(spark, "preprocessor")
+    pre.save(spark, path)
+    return Preprocessor.load(spark, path)
 
 
 def _vocab_sql(c: str) -> str:
@@ -88,11 +99,16 @@ FROM s JOIN o USING ({C.KEY})
 
 
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Output feature names in vector order with their source columns."""
+    """Output feature names in vector order with their source columns, from the saved state."""
+    pre = saved_and_loaded(spark, fit_census_preprocessor(cleaned_features(spark, data_dir)))
+    return pre.features.select("position", "feature", "source_column")
+
+
+def null_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``preprocess``, but a missing string value is a category of its own instead of the mode."""
     df = cleaned_features(spark, data_dir)
-    pre = fit_census_preprocessor(df)
-    rows = list(zip(range(len(pre.feature_names)), pre.feature_names, pre.source_columns))
-    return spark.createDataFrame(rows, "position int, feature string, source_column string")
+    pre = fit_preprocessor(df, numeric_columns(df), string_columns(df), null_policy="category")
+    return transform(saved_and_loaded(spark, pre), df, [C.KEY])
 
 
 FEATURE_NAMES_SQL = f"""
@@ -103,3 +119,12 @@ names AS (
   {" UNION ALL ".join(f"SELECT {len(C.NUMERIC_FEATURES) + i} AS block, row_number() OVER (ORDER BY v) AS sub, '{c}_' || v AS feature, '{c}' AS source_column FROM (SELECT DISTINCT {c} AS v FROM f WHERE {c} IS NOT NULL)" for i, c in enumerate(C.CATEGORICAL_FEATURES))})
 SELECT CAST(row_number() OVER (ORDER BY block, sub) - 1 AS INTEGER) AS position, feature, source_column FROM names
 """
+
+NULL_CATEGORY_FEATURES_SQL = f"""
+WITH f AS ({CLEANED_FEATURES_SQL}), s AS (SELECT * FROM ({STANDARD_SCALE_SQL}))
+SELECT s.{C.KEY}, list_concat([{", ".join(f"s.{c}" for c in C.NUMERIC_FEATURES)}],
+  {", ".join(f"list_transform({_vocab_sql(c)}, lambda x: CASE WHEN f.{c} = x THEN 1.0 ELSE 0.0 END), "
+             f"CASE WHEN (SELECT count(*) > count({c}) FROM f) THEN [CASE WHEN f.{c} IS NULL THEN 1.0 ELSE 0.0 END] ELSE [] END"
+             for c in C.CATEGORICAL_FEATURES)}) AS features
+FROM s JOIN f USING ({C.KEY})
+"""

@@ -26,7 +26,7 @@ from tabgate.operators.model import LogisticModel, fit_logistic, score
 from tabgate.operators.split import stratified_split
 from tabgate.plans.common import CLEANED_FEATURES_SQL, cleaned_features, cleaned_labels
 from tabgate.plans.monitoring import retrain_decision
-from tabgate.session import fresh_dir, work_root
+from tabgate.session import fresh_dir, saved_table, work_root
 from tabgate.sources.runs import new_run_id, publish_run
 from tabgate.sources.tables import path_exists, read_table, table_path
 
@@ -120,7 +120,9 @@ def validate(spark: SparkSession, run: RunFolder, raise_on_failure: bool = True)
     verdict = findings.agg(
         F.array_sort(F.collect_set(F.when(F.col("severity") == "error", F.col("rule")))).alias("errors"),
         F.array_sort(F.collect_set(F.when(F.col("severity") == "warning", F.col("rule")))).alias("warnings"))
-    score = (F.greatest(F.lit(0), 100 - 5 * F.size("warnings") - 20 * F.size("errors"))).cast("int")
+    rules = C.DEFAULT_RULES
+    score = F.greatest(F.lit(0), 100 - rules.warning_penalty * F.size("warnings")
+                       - rules.error_penalty * F.size("errors")).cast("int")
     numeric_stats = P.numeric_summary(features, num).join(P.iqr_outliers(features, num).drop("ordinal"),
                                                           "column_name")
     cat_stats = P.categorical_stats(features, cat)
@@ -178,16 +180,11 @@ def build_features(spark: SparkSession, run: RunFolder) -> tuple[Preprocessor, D
     features = spark.read.parquet(run.features)
     pre = fit_preprocessor(features, numeric_columns(features), string_columns(features))
     pre.save(spark, run.path("preprocessor"))
-    spark.createDataFrame(list(enumerate(pre.input_columns)), "position int, column_name string") \
-        .coalesce(1).write.mode("overwrite").parquet(run.path("preprocessor/input_columns"))
-    spark.createDataFrame(list(zip(range(len(pre.feature_names)), pre.feature_names, pre.source_columns)),
-                          "position int, feature string, source_column string") \
-        .coalesce(1).write.mode("overwrite").parquet(run.path("preprocessor/feature_names"))
     meta = features.agg(F.count(F.lit(1)).alias("n_rows")).select(
         "n_rows", F.lit(len(pre.input_columns)).alias("n_original_features"),
         F.lit(len(pre.numeric)).alias("n_numeric_features"),
         F.lit(len(pre.categorical)).alias("n_categorical_features"),
-        F.lit(len(pre.feature_names)).alias("n_final_features"),
+        F.lit(pre.n_features).alias("n_final_features"),
         F.lit("median+standard").alias("numeric_strategy"),
         F.lit("most_frequent+one_hot").alias("categorical_strategy"),
         F.current_timestamp().alias("timestamp_utc"))
@@ -214,19 +211,18 @@ def train(spark: SparkSession, run: RunFolder, pre: Preprocessor,
     """Split, fit the balanced model on the training rows, report validation metrics.
 
     The drift baseline (all cleaned feature rows) is the table ingest wrote;
-    this saves the split, the model's coefficient table, the metrics and the
-    metadata.
+    this saves the split, the model's coefficient table with the run's id, the
+    metrics and the metadata.
     """
     if not path_exists(spark, run.path("baseline")):
         raise FileNotFoundError("the run has no cleaned feature table to train on")
-    rows = labelled(spark, run)
-    split = stratified_split(rows.select(C.KEY, "label"), "label", C.KEY, params.test_size, params.seed)
-    split.write.mode("overwrite").parquet(run.path("split"))
+    split = stratified_split(labelled(spark, run), "label", C.KEY, params.test_size, params.seed)
+    split.write.parquet(run.path("split"))
     split = spark.read.parquet(run.path("split"))
-    assigned = rows.join(split.select(C.KEY, "split"), C.KEY)
-    train_rows = assigned.where(F.col("split") == "train")
-    model = fit_logistic(pre, train_rows)
-    model.save(spark, run.path("model"))
+    assigned = spark.read.parquet(run.features).join(split, C.KEY)
+    model = fit_logistic(pre, assigned.where(F.col("split") == "train"))
+    model.save(run.path("model"))
+    spark.createDataFrame([(new_run_id()[0],)], "run_id string").coalesce(1).write.parquet(run.path("model_id"))
     val = score(pre, model, assigned.where(F.col("split") == "validation"))
     counts = M.with_ratios(M.confusion_counts(val))
     sizes = split.agg(F.count_if(F.col("split") == "train").alias("n_train"),
@@ -237,6 +233,7 @@ def train(spark: SparkSession, run: RunFolder, pre: Preprocessor,
                       F.lit(params.test_size).alias("test_size"), F.lit(params.seed).alias("random_state"),
                       "n_train", "n_validation", "classes", "tn", "fp", "fn", "tp",
                       "accuracy", "precision", "recall", "f1_score"))
+    report = saved_table(report.coalesce(1), "training_report")
     _write_report(report.select("accuracy", "precision", "recall", "f1_score", "tn", "fp", "fn", "tp"),
                   run.path("training_metrics"))
     _write_report(report.select("model_type", "test_size", "random_state", "n_train", "n_validation",
@@ -304,7 +301,12 @@ def registry_root(spark: SparkSession) -> str:
 
 def register(spark: SparkSession, run: RunFolder, registry: str | None = None) -> DataFrame:
     """Publish the run's artifacts under a new run id; nothing if one is missing."""
-    return publish_run(spark, run.root, registry or registry_root(spark), REGISTERED_ARTIFACTS)
+    return publish_run(spark, run.root, registry or registry_root(spark), REGISTERED_ARTIFACTS, model_id(spark, run))
+
+
+def model_id(spark: SparkSession, run: RunFolder) -> str:
+    """The run id that was saved with the model."""
+    return spark.read.schema("run_id string").parquet(run.path("model_id")).first().run_id
 
 
 def run_training(spark: SparkSession, data_dir: str, registry: str | None = None) -> DataFrame:

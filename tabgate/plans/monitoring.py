@@ -237,7 +237,7 @@ def log_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
                        ["run_id"], expected=D.per_column(runs_in_log, list(C.NUMERIC_FEATURES)))
     verdicts = D.with_pvalues(ks)
     runs = read_table(spark, data_dir, C.MODEL_RUNS_TABLE).select("run_id", "created_at")
-    return (verdicts.join(F.broadcast(runs), "run_id", "left")
+    return (verdicts.join(runs, "run_id", "left")
             .select("run_id", "created_at", "column_name", "n_production", "ks_statistic", "p_value", "drift"))
 
 

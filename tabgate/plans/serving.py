@@ -21,7 +21,6 @@ from tabgate.plans.requests import (DEDUP_REQUESTS_SQL, RENAMED_REQUESTS_SQL, ch
                                     checked_requests_sql, materialize_checked)
 from tabgate.session import fresh_dir
 from tabgate.sources.prediction_log import append_log
-from tabgate.sources.runs import new_run_id
 
 
 def trained_run(spark: SparkSession, data_dir: str) -> J.RunFolder:
@@ -33,10 +32,10 @@ def trained_run(spark: SparkSession, data_dir: str) -> J.RunFolder:
     return run
 
 
-def score_batch(spark: SparkSession, checked: DataFrame, run: J.RunFolder, run_id: str,
+def score_batch(spark: SparkSession, checked: DataFrame, run: J.RunFolder,
                 log_path: str, rejects_path: str) -> DataFrame:
     """Score checked requests with the run's saved state; append accepted rows to
-    the prediction log and write rejects with their reasons. Returns the
+    the prediction log under the model's run id and write rejects with their reasons. Returns the
     per-request results, read back from where they were written."""
     pre = Preprocessor.load(spark, run.path("preprocessor"))
     model = LogisticModel.load(spark, run.path("model"))
@@ -46,7 +45,7 @@ def score_batch(spark: SparkSession, checked: DataFrame, run: J.RunFolder, run_i
     scored.write.mode("overwrite").partitionBy("accepted").parquet(results_path)
     results = spark.read.schema(scored.schema).parquet(results_path)
     accepted = results.where(F.col("accepted") == "true")
-    append_log(accepted.select("log_id", *C.FEATURES, "prediction", "probability", "scored_at"), run_id, log_path)
+    append_log(accepted.select("log_id", *C.FEATURES, "prediction", "probability", "scored_at"), J.model_id(spark, run), log_path)
     results.where(F.col("accepted") == "false").select(
         "request_id", "received_at", "caller", "reasons").write.mode("append").parquet(rejects_path)
     return results.select(*[F.col(c).cast("boolean").alias(c) if c == "accepted" else F.col(c)
@@ -56,23 +55,22 @@ def score_batch(spark: SparkSession, checked: DataFrame, run: J.RunFolder, run_i
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, score and route every scoring request with a freshly trained run."""
     run = trained_run(spark, data_dir)
-    run_id, _ = new_run_id()
     out = fresh_dir(spark, "serving")
-    return score_batch(spark, materialize_checked(spark, data_dir), run, run_id,
+    return score_batch(spark, materialize_checked(spark, data_dir), run,
                        f"{out}/prediction_log", f"{out}/rejects")
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators equal to 1 of mode-filled census rows and accepted requests.
 
-    The vocabulary (sorted distinct cleaned values per string column) is a
-    small table joined by broadcast to the unpivoted string values; a value
+    The vocabulary (distinct cleaned values per string column) is joined to
+    the unpivoted string values; a value
     outside it (unseen, or differing in case or accents) emits nothing.
     """
     features = cleaned_features(spark, data_dir)
     pre = fit_census_preprocessor(features)
-    vocab = pre.vocabulary_table(spark).where(F.col("category").isNotNull()).select(
-        "column_name", F.col("category").alias("value"))
+    vocab = pre.features.where(F.col("category").isNotNull()).select(
+        F.col("source_column").alias("column_name"), F.col("category").alias("value"))
     filled = features.select(F.col(C.KEY).alias("row_key"),
                              *[pre.filled_category(s).alias(s.column) for s in pre.categorical])
     requests = materialize_checked(spark, data_dir).where(F.col("accepted"))
@@ -81,7 +79,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     both = (long_values(filled, cols, "string", keep=("row_key",)).withColumn("source", F.lit("features"))
             .unionByName(long_values(renamed, cols, "string", keep=("row_key",))
                          .withColumn("source", F.lit("requests"))))
-    return (both.join(F.broadcast(vocab), ["column_name", "value"])
+    return (both.join(vocab, ["column_name", "value"])
             .select("source", "row_key", F.concat_ws("_", "column_name", "value").alias("feature"),
                     F.lit(1.0).alias("value")))
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tabgate",
@@ -68,3 +68,14 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the work root for one run of one job."""
     path = os.path.join(work_root(spark), "tabgate", f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def saved_table(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Later passes read files of a known size, and a lost executor costs a read
+    instead of the computation behind the table.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,7 @@ output across stops and restarts.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,18 +48,21 @@ def start_scoring(requests: DataFrame, pre: Preprocessor, model: LogisticModel,
 
     Each micro-batch is scored once and persisted, then split on
     ``accepted`` (splitting the stream itself would push the split into the
-    JSON parsing). Each batch is written to a folder named by its batch id,
-    so a replayed batch rewrites its own output: exactly once per sink.
+    JSON parsing). Each batch is written to a folder named by the sink's
+    checkpoint and the batch id, so a replayed batch rewrites its own output
+    (exactly once per sink), and a query with a new checkpoint adds to the log.
     """
     results = scored_stream(requests, pre, model, run_id)
 
+    writer_id = hashlib.sha256(sinks.checkpoints.encode()).hexdigest()[:16]
+
     def sink(path, name, accepted):
         def write_batch(df: DataFrame, batch_id: int) -> None:
             df = df.persist()
             part = df.where(F.col("accepted") == F.lit(accepted))
             if not accepted:
                 part = part.drop("log_id", "input", "output")
-            part.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            part.write.mode("overwrite").parquet(f"{path}/writer={writer_id}/batch_id={batch_id}")
             df.unpersist()
 
         writer = (results.writeStream.outputMode("append")

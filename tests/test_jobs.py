@@ -72,7 +72,7 @@ def test_life_cycle_round_trip(spark, sf001, tmp_path):
 
     run = J.RunFolder(f"{registry}/{row.run_id}")
     log_path, rejects_path = str(tmp_path / "log"), str(tmp_path / "rejects")
-    results = score_batch(spark, materialize_checked(spark, sf001), run, row.run_id, log_path, rejects_path)
+    results = score_batch(spark, materialize_checked(spark, sf001), run, log_path, rejects_path)
     n_accepted = results.where("accepted").count()
     log = flatten_log(read_log(spark, log_path))
     assert log.count() == n_accepted

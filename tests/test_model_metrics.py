@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabgate.operators import metrics as M
-from tabgate.operators.features import Preprocessor, fit_preprocessor
-from tabgate.operators.model import LogisticModel, feature_vector, fit_logistic, score
+from tabgate.operators.features import Preprocessor, feature_vector, fit_preprocessor, transform
+from tabgate.operators.model import LogisticModel, fit_logistic, score, with_intercept
 from tabgate.operators.split import class_quotas, stratified_split
 
 
@@ -25,26 +25,69 @@ def test_median_fill_then_scale(spark):
 def test_one_hot_unseen_is_all_zero(spark, tmp_path):
     train = spark.createDataFrame([("b",), ("a",), ("b",), (None,)], "s string")
     pre = fit_preprocessor(train, [], ["s"])
-    assert pre.categorical[0].mode == "b" and pre.categorical[0].vocabulary == ("a", "b")
+    assert pre.categorical[0].mode == "b"
+    assert [r.category for r in pre.features.orderBy("position").collect()] == ["a", "b"]
     test = spark.createDataFrame([("a",), ("B",), ("zz",), (None,)], "s string")
-    arrays = [r[0] for r in test.select(pre.feature_array()).collect()]
+    arrays = [r[0] for r in transform(pre, test, []).collect()]
     assert arrays == [[1.0, 0.0], [0.0, 0.0], [0.0, 0.0], [0.0, 1.0]]
     vecs = [r.features.toArray().tolist() for r in feature_vector(pre, test).collect()]
     assert vecs == arrays
     pre.save(spark, str(tmp_path / "pre"))
-    assert Preprocessor.load(spark, str(tmp_path / "pre")) == pre
+    loaded = Preprocessor.load(spark, str(tmp_path / "pre"))
+    assert (loaded.numeric, loaded.categorical) == (pre.numeric, pre.categorical)
+    assert sorted(loaded.features.collect()) == sorted(pre.features.collect())
+
+
+def test_nulls_as_a_category_survive_saving(spark, tmp_path):
+    train = spark.createDataFrame([("b", "x"), ("a", "x"), (None, "x")], "s string, t string")
+    pre = fit_preprocessor(train, [], ["s", "t"], null_policy="category")
+    pre.save(spark, str(tmp_path / "pre"))
+    loaded = Preprocessor.load(spark, str(tmp_path / "pre"))
+    assert [r.feature for r in loaded.features.orderBy("position").collect()] == ["s_a", "s_b", "s_None", "t_x"]
+    test = spark.createDataFrame([(None, None), ("a", "x"), ("None", "x")], "s string, t string")
+    assert [r[0] for r in transform(loaded, test, []).collect()] == [[0, 0, 1, 0], [1, 0, 0, 1], [0, 0, 0, 1]]
+
+
+def test_many_categories(spark):
+    """60,000 values fit, encode and score; every value has its own feature."""
+    train = spark.range(60_000).select(F.concat(F.lit("v"), F.col("id").cast("string")).alias("s"))
+    pre = fit_preprocessor(train, [], ["s"])
+    assert pre.n_features == 60_000 and pre.features.select("position").distinct().count() == 60_000
+    names = [r.category for r in pre.features.orderBy("position").collect()]
+    assert names == sorted(names)
+    table = with_intercept(pre.features.withColumn("coefficient", F.col("position").cast("double")), 60_000, 0.5)
+    margins = score(pre, LogisticModel.of(table), train).agg(F.sum("margin"), F.count("margin")).first()
+    assert margins == (60_000 * 59_999 / 2 + 30_000, 60_000)
+
+
+def test_ranges_are_balanced_when_counts_are_equal(spark):
+    from tabgate.operators.ordered import RANGE, in_ranges, prefix_sums
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranged = in_ranges(spark.range(20_000).select(F.lit("c").alias("g"), F.lit(1).alias("n"), "id"), ["g", "n", "id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [r["count"] for r in ranged.groupBy(RANGE).count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 20_000 / 3
+    assert prefix_sums(ranged, ["g"], ["n", "id"], ["n"]).where("n_before != id").count() == 0
 
 
 def test_margin_zero_is_negative(spark):
     df = spark.createDataFrame([(0.0,), (1.0,)], "x double")
     pre = fit_preprocessor(spark.createDataFrame([(0.0,)], "x double"), ["x"], [])
-    r = score(pre, LogisticModel(0.0, {"x": 0.0}, ("x",)), df).collect()
+    r = score(pre, LogisticModel.of(with_intercept(pre.features.withColumn("coefficient", F.lit(0.0)), 1, 0.0)), df).collect()
     assert all(x.prediction == "<=50K" and x.probability == 0.5 and x.p_positive == 0.5 for x in r)
 
 
-def test_class_quotas_golden():
-    quotas, n_train, n_val = class_quotas({"<=50K": 37155, ">50K": 11687}, 0.2)
-    assert (n_train, n_val) == (39073, 9769)
+def _quotas(spark, counts, test_size):
+    table = spark.createDataFrame(list(counts.items()), "label string, n long")
+    return {r.label: r.quota for r in class_quotas(table, "label", test_size).collect()}
+
+
+def test_class_quotas_golden(spark):
+    quotas = _quotas(spark, {"<=50K": 37155, ">50K": 11687}, 0.2)
+    assert sum(quotas.values()) == 39073
     assert 37155 - quotas["<=50K"] == 7431 and 11687 - quotas[">50K"] == 2338
 
 
@@ -54,7 +97,7 @@ def test_split_independent_of_partitioning(spark):
     one = {r.k: r.split for r in stratified_split(df.coalesce(1), "label", "k").collect()}
     many = {r.k: r.split for r in stratified_split(df.repartition(9), "label", "k").collect()}
     assert one == many
-    quotas, _, _ = class_quotas({"a": 333, "b": 167}, 0.2)
+    quotas = _quotas(spark, {"a": 333, "b": 167}, 0.2)
     for c in ("a", "b"):
         assert sum(1 for k, s in one.items() if s == "train" and rows[k][1] == c) == quotas[c]
 
@@ -87,7 +130,7 @@ def test_logistic_matches_newton_solve(spark):
     n_pos = y.sum()
     w = np.where(y == 1, n / (2 * n_pos), n / (2 * (n - n_pos)))
     beta = _newton(X, y, w)
-    got = np.array([model.weights[f] for f in pre.feature_names] + [model.intercept])
+    got = np.array([r.coefficient for r in model.coefficient_table().orderBy("position").collect()])
     assert np.allclose(got, beta, atol=1e-5)
     p = 1 / (1 + np.exp(-(np.hstack([X, np.ones((n, 1))]) @ got)))
     assert abs(np.sum(w * (p - y))) < 1e-4

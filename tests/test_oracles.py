@@ -20,7 +20,7 @@ PAIRS = [
     (quality, "row_count_parity"), (quality, "null_thresholds"), (quality, "label_rules"),
     (quality, "quality_score"),
     (features, "impute_median"), (features, "standard_scale"), (features, "impute_mode"),
-    (features, "preprocess"), (features, "feature_names"), (serving, "one_hot"),
+    (features, "preprocess"), (features, "feature_names"), (features, "null_category_features"), (serving, "one_hot"),
     (serving, "weekly_request_drift"),
     (modeling, "stratified_split"), (modeling, "balanced_weights"), (modeling, "predict"),
     (modeling, "confusion_matrix"), (modeling, "accuracy"), (modeling, "precision_recall"),
