@@ -14,6 +14,7 @@ TARGETS_TABLE = "census_targets"
 REQUESTS_TABLE = "score_requests"
 PREDICTION_LOG_TABLE = "prediction_log"
 MODEL_RUNS_TABLE = "model_runs"
+SCORES_TABLE = "evaluation_scores"
 
 # Record key shared by the feature and label tables.
 KEY = "rec_id"

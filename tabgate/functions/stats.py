@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,3 +63,12 @@ def ks_pvalue_sql(d: str, big_n: str, exact_max_n: int = 1000) -> str:
               f"FROM (SELECT CAST(range AS DOUBLE) AS k FROM range(1, {SERIES_TERMS + 1}))))")
     return (f"CASE WHEN {d} IS NULL OR {big_n} IS NULL THEN NULL WHEN {d} = 0 THEN 1.0 "
             f"WHEN {big_n} <= {exact_max_n} THEN {exact} WHEN {lam} < 0.2 THEN 1.0 ELSE {series} END")
+
+
+def chi_square_tail(statistic: float, freedom: int) -> float:
+    """Upper tail probability of a chi-square variable, by its finite sum for whole degrees of freedom."""
+    half, odd = statistic / 2, freedom % 2
+    if half <= 0:
+        return 1.0
+    terms = (math.exp((i + odd / 2) * math.log(half) - half - math.lgamma(i + 1 + odd / 2)) for i in range(freedom // 2))
+    return min(1.0, math.fsum(terms) + (math.erfc(math.sqrt(half)) if odd else 0.0))

@@ -17,12 +17,14 @@ ever repeated per group, and no pairs are formed.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabgate.config import DEFAULT_DRIFT, DriftParams
-from tabgate.functions.stats import effective_n, ks_pvalue
+from tabgate.functions.stats import chi_square_tail, effective_n, ks_pvalue
 from tabgate.operators.ordered import prefix_sums, saved_counts
+from tabgate.session import saved_table
 
 
 def ks_distance(baseline_long: DataFrame | None, production_long: DataFrame | None,
@@ -126,3 +128,37 @@ def approx_ks(baseline: DataFrame, production: DataFrame, cols: list[str],
     est = F.when((F.col("n_baseline") > 0) & (F.col("n_production") > 0), F.array_max(gaps))
     return both.select("column_name", F.col("n_baseline").cast("long"),
                        F.col("n_production").cast("long"), est.alias("ks_statistic_approx"))
+
+
+def _chi_square_tail(statistic: pd.Series, freedom: pd.Series) -> pd.Series:
+    return pd.Series([chi_square_tail(x, int(k)) for x, k in zip(statistic, freedom)], dtype="float64")
+
+
+def category_drift(baseline_long: DataFrame, production_long: DataFrame, columns: list[str],
+                   params: DriftParams = DEFAULT_DRIFT) -> DataFrame:
+    """One row per column: sizes, new categories, total variation, Pearson's chi-square and its verdict.
+
+    Both sides have ``column_name, value``; nulls are dropped. Each is read
+    once, and only counts per category are compared. The tail probability is
+    worked out in Python for the one row that each column has.
+    """
+    sides = baseline_long.withColumn("_b", F.lit(1)).unionByName(production_long.withColumn("_b", F.lit(0)))
+    counts = saved_table(sides.where("value is not null").groupBy("column_name", "value").agg(
+        F.sum("_b").alias("b"), F.sum(1 - F.col("_b")).alias("p")), "category_counts")
+    totals = counts.groupBy("column_name").agg(F.sum("b").alias("nb"), F.sum("p").alias("np"))
+    nb, np_ = F.col("nb").cast("double"), F.col("np").cast("double")
+    share = (F.col("b") + F.col("p")) / (nb + np_)
+    cell = F.try_divide((F.col("b") - share * nb) ** 2, share * nb) + F.try_divide((F.col("p") - share * np_) ** 2, share * np_)
+    found = counts.join(totals, "column_name").groupBy("column_name", "nb", "np").agg(
+        F.count_if(F.col("b") == 0).alias("new"), F.count("*").alias("k"), F.sum(cell).alias("x"),
+        (F.sum(F.abs(F.try_divide(F.col("b"), nb) - F.try_divide(F.col("p"), np_))) / 2).alias("tv"))
+    rows = per_column(counts.sparkSession.range(1).select(), columns).join(found, "column_name", "left")
+    both = (F.col("nb") > 0) & (F.col("np") > 0)
+    tail = F.pandas_udf(_chi_square_tail, "double")
+    tested = saved_table(rows.select(
+        "column_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(n) for c, n in
+                         (("nb", "n_baseline"), ("np", "n_production"), ("new", "new_categories"))],
+        F.when(both, F.col("tv")).alias("total_variation"), F.when(both, F.col("x")).alias("chi_square"),
+        F.when(both, tail(F.coalesce("x", F.lit(0.0)), F.coalesce("k", F.lit(1)) - 1)).alias("p_value"))
+        .withColumn("drift", F.coalesce(F.col("p_value") < params.alpha, F.lit(False))), "category_drift")
+    return tested.withColumn("table_drift", F.lit(tested.where("drift").count() > 0))

@@ -2,11 +2,13 @@
 
 Everything reduces to one aggregate of four counts, except the ROC AUC,
 which groups rows by score (ties move together) and takes running sums of
-negatives through the bucketed prefix-sum helper.
+negatives through ``prefix_sums``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,24 +17,25 @@ from tabgate.operators.ordered import prefix_sums
 
 
 def confusion_counts(df: DataFrame, label: str = "label", predicted: str = "prediction",
-                     positive: str = POSITIVE_CLASS, negative: str = NEGATIVE_CLASS) -> DataFrame:
-    """One row: tn, fp, fn, tp, n over rows whose label is one of the two classes."""
+                     positive: str = POSITIVE_CLASS, negative: str = NEGATIVE_CLASS,
+                     by: Sequence[str] = ()) -> DataFrame:
+    """One row for each ``by``: tn, fp, fn, tp over rows whose label is one of the two classes."""
     a, p = F.col(label), F.col(predicted)
-    return df.agg(
+    return df.groupBy(*by).agg(
         F.count_if((a == negative) & (p == negative)).alias("tn"),
         F.count_if((a == negative) & (p == positive)).alias("fp"),
         F.count_if((a == positive) & (p == negative)).alias("fn"),
         F.count_if((a == positive) & (p == positive)).alias("tp"))
 
 
-def with_ratios(counts: DataFrame) -> DataFrame:
+def with_ratios(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add n, accuracy, precision, recall and f1_score; undefined ratios are 0
     (accuracy is null when nothing was counted)."""
     tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
     n = tn + fp + fn + tp
     zero = F.lit(0.0)
     return counts.select(
-        "tn", "fp", "fn", "tp", n.alias("n"),
+        *by, "tn", "fp", "fn", "tp", n.alias("n"),
         F.try_divide((tp + tn).cast("double"), n).alias("accuracy"),
         F.coalesce(F.try_divide(tp.cast("double"), tp + fp), zero).alias("precision"),
         F.coalesce(F.try_divide(tp.cast("double"), tp + fn), zero).alias("recall"),
@@ -49,17 +52,17 @@ def confusion_long(counts: DataFrame, positive: str = POSITIVE_CLASS,
         for a, p, c in cells])))
 
 
-def roc_auc(df: DataFrame, score: str, is_positive: F.Column) -> DataFrame:
-    """One row: roc_auc, n_positive, n_negative.
+def roc_auc(df: DataFrame, score: str, is_positive: F.Column, by: Sequence[str] = ()) -> DataFrame:
+    """One row for each ``by``: roc_auc, n_positive, n_negative.
 
     AUC = sum over score groups of pos x (neg below + neg / 2) / (P x N):
     the probability that a random positive outscores a random negative,
     ties counting one half. Null when a class is absent.
     """
-    groups = (df.select(F.col(score).alias("_s"), is_positive.alias("_pos"))
-              .groupBy("_s").agg(F.count_if("_pos").alias("_p"), F.count_if(~F.col("_pos")).alias("_q")))
-    ranked = prefix_sums(groups, [], ["_s"], ["_q"])
-    return ranked.agg(
+    groups = (df.select(*by, F.col(score).alias("_s"), is_positive.alias("_pos"))
+              .groupBy(*by, "_s").agg(F.count_if("_pos").alias("_p"), F.count_if(~F.col("_pos")).alias("_q")))
+    ranked = prefix_sums(groups, list(by), ["_s"], ["_q"])
+    return ranked.groupBy(*by).agg(
         F.try_divide(F.sum(F.col("_p") * (F.col("_q_before") + F.col("_q") / 2.0)),
                      F.sum("_p").cast("double") * F.sum("_q")).alias("roc_auc"),
         F.coalesce(F.sum("_p"), F.lit(0)).cast("long").alias("n_positive"),

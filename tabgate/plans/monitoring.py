@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tabgate import config as C
 from tabgate.functions.stats import ks_pvalue_sql
+from tabgate.functions.text import clean_string, clean_string_sql
+from tabgate.functions.times import utc_day, utc_week
 from tabgate.operators import drift as D
+from tabgate.operators.ordered import exact_quantiles
 from tabgate.operators.profiling import long_values
 from tabgate.plans.common import CLEANED_FEATURES_SQL, cleaned_features
 from tabgate.sources.prediction_log import flatten_log, read_log
@@ -65,7 +68,7 @@ FROM {C.MODEL_RUNS_TABLE} r LEFT JOIN p ON r.run_id = p.run_id
 def log_daily_prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of scoring: records (copies once), positive share, mean age and hours."""
     log = prediction_log_scan(spark, data_dir).dropDuplicates(["log_id"])
-    return (log.groupBy(F.to_date("scored_at").alias("day"))
+    return (log.groupBy(utc_day(F.col("scored_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n"),
                  F.avg((F.col("prediction") == C.POSITIVE_CLASS).cast("double")).alias("positive_share"),
                  F.avg("age").alias("mean_age"), F.avg("hours_per_week").alias("mean_hours")))
@@ -254,3 +257,63 @@ def approx_ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     prod = prediction_log_scan(spark, data_dir)
     est = D.approx_ks(base, prod, list(C.NUMERIC_FEATURES))
     return est.withColumn("drift_hint", F.coalesce(F.col("ks_statistic_approx") > 0.02, F.lit(False)))
+
+
+def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square drift of each string feature's category shares, log against baseline."""
+    cols = list(C.CATEGORICAL_FEATURES)
+    log = prediction_log_scan(spark, data_dir).select(*[clean_string(F.col(c)).alias(c) for c in cols])
+    return D.category_drift(long_values(cleaned_features(spark, data_dir), cols, "string"),
+                            long_values(log, cols, "string"), cols)
+
+
+def _category_values_sql(source: str, value) -> str:
+    return " UNION ALL ".join(f"SELECT '{c}' AS column_name, {value(c)} AS value FROM {source}" for c in C.CATEGORICAL_FEATURES)
+
+
+# Everything but the p-value, which SQL has no function for.
+CATEGORY_SHARES_SQL = f"""
+WITH f AS ({CLEANED_FEATURES_SQL}), b AS ({_category_values_sql("f", lambda c: c)}),
+p AS ({_category_values_sql(C.PREDICTION_LOG_TABLE, lambda c: clean_string_sql(f'input."{C.LOG_FIELD_NAMES[c]}"'))}),
+c AS (SELECT column_name, value, sum(b) AS b, sum(p) AS p FROM (
+        SELECT *, 1 AS b, 0 AS p FROM b UNION ALL SELECT *, 0, 1 FROM p) WHERE value IS NOT NULL GROUP BY ALL),
+n AS (SELECT column_name, sum(b) AS nb, sum(p) AS np FROM c GROUP BY ALL)
+SELECT column_name, CAST(nb AS BIGINT) AS n_baseline, CAST(np AS BIGINT) AS n_production,
+       count(*) FILTER (b = 0) AS new_categories, sum(abs(b / nb - p / np)) / 2 AS total_variation,
+       sum((b - (b + p) * nb / (nb + np)) ** 2 / ((b + p) * nb / (nb + np))
+         + (p - (b + p) * np / (nb + np)) ** 2 / ((b + p) * np / (nb + np))) AS chi_square
+FROM c JOIN n USING (column_name) GROUP BY column_name, nb, np
+"""
+
+
+def log_feature_shift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's logged mean and quartiles of the numeric inputs lie from the baseline's."""
+    quartiles = {"q25": 0.25, "median": 0.5, "q75": 0.75}
+    base = baseline_values(spark, data_dir)
+    base_stats = (base.groupBy("column_name").agg(F.avg("value").alias("b_mean"), F.stddev_pop("value").alias("b_sd"))
+                  .join(exact_quantiles(base, ["column_name"], "value", quartiles).drop("n"), "column_name")
+                  .withColumnsRenamed({q: f"b_{q}" for q in quartiles}))
+    log = prediction_log_scan(spark, data_dir).where("scored_at is not null").withColumn("week_start", utc_week(F.col("scored_at")))
+    logged = long_values(log, list(C.NUMERIC_FEATURES), keep=("week_start",))
+    by = ["week_start", "column_name"]
+    stats = logged.groupBy(*by).agg(F.count("value").alias("n_production"), F.avg("value").alias("mean"))
+    shift = F.col("mean") - F.col("b_mean")
+    return (stats.join(exact_quantiles(logged, by, "value", quartiles).drop("n"), by, "left")
+            .join(base_stats, "column_name", "left")
+            .select(*by, "n_production", shift.alias("mean_shift"),
+                    F.when(F.col("b_sd") > 0, shift / F.col("b_sd")).alias("scaled_mean_shift"),
+                    *[(F.col(q) - F.col(f"b_{q}")).alias(f"{q}_shift") for q in quartiles]))
+
+
+LOG_FEATURE_SHIFT_BY_WEEK_SQL = f"""
+WITH f AS ({CLEANED_FEATURES_SQL}),
+b AS (SELECT column_name, avg(value) AS m, stddev_pop(value) AS sd, quantile_cont(value, 0.25) AS q1,
+             quantile_cont(value, 0.5) AS q2, quantile_cont(value, 0.75) AS q3 FROM ({_base_long_sql()}) GROUP BY ALL),
+l AS ({" UNION ALL ".join(f"""SELECT '{c}' AS column_name, CAST(input."{C.LOG_FIELD_NAMES[c]}" AS DOUBLE) AS value,
+        date_trunc('week', timezone('UTC', TRY_CAST(output.timestamp_utc AS TIMESTAMPTZ))) AS week_start FROM {C.PREDICTION_LOG_TABLE}"""
+        for c in C.NUMERIC_FEATURES)})
+SELECT CAST(week_start AS TIMESTAMP) AS week_start, column_name, count(value) AS n_production, avg(value) - m AS mean_shift,
+       CASE WHEN sd > 0 THEN (avg(value) - m) / sd END AS scaled_mean_shift, quantile_cont(value, 0.25) - q1 AS q25_shift,
+       quantile_cont(value, 0.5) - q2 AS median_shift, quantile_cont(value, 0.75) - q3 AS q75_shift
+FROM l JOIN b USING (column_name) WHERE week_start IS NOT NULL GROUP BY week_start, column_name, m, sd, q1, q2, q3
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgate import config as C
+from tabgate.functions.text import strip_ws_sql
+from tabgate.functions.times import utc_week
 from tabgate.operators import drift as D
 from tabgate.operators.contract import to_training
 from tabgate.operators.features import Preprocessor
@@ -18,7 +20,7 @@ from tabgate.plans.features import IMPUTE_MODE_SQL, fit_census_preprocessor
 from tabgate.plans.monitoring import baseline_values
 from tabgate.plans.monitoring import _ks_sql, _pvalue_sql
 from tabgate.plans.requests import (DEDUP_REQUESTS_SQL, RENAMED_REQUESTS_SQL, checked_requests,
-                                    checked_requests_sql, materialize_checked)
+                                    checked_requests_sql, dedup_requests, materialize, materialize_checked)
 from tabgate.session import fresh_dir
 from tabgate.sources.prediction_log import append_log
 
@@ -106,7 +108,7 @@ def weekly_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     first = (checked.groupBy("request_id")
              .agg(F.min(F.struct("received_at", "sent_at", "caller", "body", "accepted", *nums)).alias("_r"))
              .select("_r.*"))
-    weekly = first.where(F.col("accepted")).withColumn("week_start", F.date_trunc("week", "received_at"))
+    weekly = first.where(F.col("accepted")).withColumn("week_start", utc_week(F.col("received_at")))
     prod = long_values(weekly, list(C.NUMERIC_FEATURES), keep=("week_start",))
     verdicts = D.with_pvalues(D.ks_distance(baseline_values(spark, data_dir), prod, ["week_start"]))
     return verdicts.select("week_start", "column_name", "n_production", "ks_statistic", "p_value", "drift")
@@ -124,3 +126,25 @@ WEEKLY_REQUEST_DRIFT_SQL = f"""
 SELECT week_start, column_name, n_production, ks_statistic, p_value, drift
 FROM ({_pvalue_sql(_ks_sql(_weekly_long_sql(), "week_start"))})
 """
+
+
+def unseen_request_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category values of accepted requests that training never saw, with their volume and callers."""
+    features = cleaned_features(spark, data_dir)
+    cols = list(C.CATEGORICAL_FEATURES)
+    known = long_values(features, cols, "string").distinct()
+    accepted = materialize(spark, dedup_requests(spark, data_dir)).where("accepted")
+    keep = ("request_id", "caller", "received_at")
+    values = long_values(to_training(accepted, keep=list(keep)), cols, "string", keep=keep)
+    return (values.join(known, ["column_name", "value"], "left_anti").groupBy("column_name", "value")
+            .agg(F.count("*").alias("requests"), F.count_distinct("caller").alias("callers"),
+                 F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")))
+
+
+_ACCEPTED_ONCE_SQL = f"SELECT * FROM ({checked_requests_sql('(' + DEDUP_REQUESTS_SQL + ')')}) WHERE accepted"
+UNSEEN_REQUEST_VALUES_SQL = f"""
+WITH f AS ({CLEANED_FEATURES_SQL}), r AS ({_ACCEPTED_ONCE_SQL}),
+l AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {strip_ws_sql(c)} AS value, caller, received_at FROM r WHERE {strip_ws_sql(c)} NOT IN (SELECT {c} FROM f WHERE {c} IS NOT NULL)" for c in C.CATEGORICAL_FEATURES)})
+SELECT column_name, value, count(*) AS requests, count(DISTINCT caller) AS callers,
+       min(received_at) AS first_received, max(received_at) AS last_received FROM l GROUP BY ALL
+"""

@@ -29,7 +29,7 @@ def flatten_log(log: DataFrame) -> DataFrame:
     return log.select("log_id", "run_id", *inputs,
                       F.col("output.prediction").alias("prediction"),
                       F.col("output.probability").alias("probability"),
-                      F.col("output.timestamp_utc").cast("timestamp").alias("scored_at"))
+                      F.col("output.timestamp_utc").try_cast("timestamp").alias("scored_at"))
 
 
 def append_log(scored: DataFrame, run_id: str, path: str) -> None:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tabgate.plans import cleaning, features, jobs, modeling, monitoring, profiling, quality, requests, serving
+from tabgate.plans import cleaning, comparison, features, jobs, modeling, monitoring, profiling, quality, requests, serving
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -33,6 +33,9 @@ PAIRS = [
     (monitoring, "current_model_run"), (monitoring, "ks_statistic"), (monitoring, "detect_drift"),
     (monitoring, "retrain_decision"), (monitoring, "log_drift_by_run"),
     (jobs, "parquet_roundtrip"),
+    (comparison, "run_comparison"), (comparison, "threshold_curve"), (comparison, "group_performance"),
+    (monitoring, "log_feature_shift_by_week"), (modeling, "conflicting_labels"),
+    (modeling, "label_rate_by_category"), (serving, "unseen_request_values"),
 ]
 
 
@@ -42,3 +45,9 @@ def test_query_matches_sql(spark, module, name, folder):
     data_dir = os.path.join(data_root(), folder)
     df = getattr(module, name)(spark, data_dir)
     assert_same(df, getattr(module, name.upper() + "_SQL"), data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_category_drift_matches_sql(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    assert_same(monitoring.categorical_drift(spark, data_dir), monitoring.CATEGORY_SHARES_SQL, data_dir)
