@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabgate.llm.columns import stored
+from tabgate.llm.columns import free_name, stored
 from tabgate.llm.components import connected_components
 from tabgate.llm.shingles import minima, mix, shingle_hashes, word_hashes
 
@@ -143,12 +143,13 @@ def _verified(docs: DataFrame, members: DataFrame, doc_id: str, text: str, simil
 def similarity_classes(
     docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row for each document: id, `copy`, `class_id` and `n_links`.
+    """One row for each document: id, `copy`, `class_id`, `class_copy` and `n_links`.
 
     `n_links` counts the other documents with at least this similarity, copies
     included. `class_id` is the smallest id among all documents reached over
     such links; a document without links is a class of its own. `copy` is a
-    digest of the text. A null text counts as empty; texts without words are
+    digest of the text, and `class_copy` that of the class's first document,
+    which tells classes apart where different texts have the same id. A null text counts as empty; texts without words are
     similar to equal texts only. Repeated rows count as copies.
     """
     signed = stored(_sign(docs, doc_id, text, TREES, prefix_length(similarity=similarity)), "signatures")
@@ -164,19 +165,29 @@ def similarity_classes(
     components = connected_components(verified.select("copy", "root")).withColumnRenamed("node", "copy")
     links = verified.groupBy("copy").agg(F.sum("links").alias("links"))
     linked = components.join(links, "copy").join(slim, "copy")
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    linked = linked.join(smallest, "component").select("copy", "class_id", "links")
+    smallest = linked.groupBy("component").agg(
+        F.min("first_id").alias("class_id"), F.min(F.struct(F.col("first_id").isNull(), "first_id", "copy")).alias("first")
+    )
+    linked = linked.join(smallest, "component").select("copy", "class_id", "first.copy", "links").toDF(
+        "copy", "class_id", "class_copy", "links"
+    )
     result = slim.join(linked, "copy", "left").select(
         "copy",
         F.coalesce("class_id", "first_id").alias("class_id"),
+        F.coalesce("class_copy", "copy").alias("class_copy"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    return signed.select(doc_id, "copy").join(result, "copy").select(doc_id, "copy", "class_id", "n_links")
+    return signed.select(doc_id, "copy").join(result, "copy").select(doc_id, "copy", "class_id", "class_copy", "n_links")
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with only the smallest id of each similarity class, all columns unchanged."""
+    """`docs` with only the smallest id of each similarity class, all columns unchanged.
+
+    Different texts with the same id, or none, each count as documents.
+    """
     classes = similarity_classes(docs, similarity, doc_id, text)
-    first = classes.where(F.col(doc_id).eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("copy").alias("copy"))
-    same = docs[doc_id].eqNullSafe(first["class_id"]) & (_copy_key(text) == first["copy"])
-    return docs.join(first, same, "left_semi").dropDuplicates([doc_id])
+    copy, first_copy, first_id = (free_name(docs.columns, name) for name in ("copy", "first_copy", "first_id"))
+    first = classes.where("copy = class_copy").groupBy(F.col("copy").alias(first_copy)).agg(F.min(doc_id).alias(first_id))
+    same = F.col(doc_id).eqNullSafe(F.col(first_id)) & (F.col(copy) == F.col(first_copy))
+    kept = docs.withColumn(copy, _copy_key(text)).join(first, same, "left_semi")
+    return kept.dropDuplicates([doc_id, copy]).drop(copy)

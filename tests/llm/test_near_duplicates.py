@@ -72,3 +72,9 @@ def test_components_of_chains_and_stars(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.similarity_classes(docs).count() == 0
+
+
+def test_different_texts_with_one_id_all_stay(spark):
+    rows = [(None, "a b c d e f"), (None, "g h i j k l"), (None, "a b c d e f"), (3, "m n o p q r"), (3, "s t u v w x"), (4, "m n o p q r")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted({(i or 0, t) for i, t in rows[:5]})
