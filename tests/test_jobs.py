@@ -79,3 +79,30 @@ def test_life_cycle_round_trip(spark, sf001, tmp_path):
     assert log.where(F.col("run_id") != row.run_id).count() == 0
     assert log.where((F.col("probability") < 0.5) | F.col("scored_at").isNull()).count() == 0
     assert spark.read.parquet(rejects_path).count() == results.count() - n_accepted
+
+
+def test_snapshot_replaces_only_its_own_run(spark, tmp_path):
+    from tabgate import config as C
+
+    def rows(age, n):
+        values = [(i, *[age if c in C.NUMERIC_FEATURES else "x" for c in C.FEATURES]) for i in range(n)]
+        schema = "rec_id long, " + ", ".join(f"{c} {'long' if c in C.NUMERIC_FEATURES else 'string'}" for c in C.FEATURES)
+        return spark.createDataFrame(values, schema)
+
+    root = str(tmp_path / "baselines")
+    J.snapshot_baseline(spark, rows(20, 3), root, "run_a")
+    J.snapshot_baseline(spark, rows(30, 4), root, "run_b")
+    assert J.snapshot_baseline(spark, rows(40, 2), root, "run_a").count() == 2
+    found = spark.read.parquet(root).groupBy("run_id", "age").count().collect()
+    assert sorted((r.run_id, r.age, r["count"]) for r in found) == [("run_a", 40, 2), ("run_b", 30, 4)]
+
+
+def test_ingestion_report_values(spark, tmp_path):
+    folder = str(tmp_path / "data")
+    rows = [(1, 30, " A ", 5), (2, 30, "A", 5), (3, None, "NA", 6), (4, 31, "?", 7)]
+    spark.createDataFrame(rows, "rec_id long, age long, workclass string, fnlwgt long").write.parquet(f"{folder}/census_features.parquet")
+    spark.createDataFrame([(1, " >50K."), (2, "<=50K")], "rec_id long, income string").write.parquet(f"{folder}/census_targets.parquet")
+    report = J.ingest(spark, folder, J.RunFolder(str(tmp_path / "run"))).first()
+    assert (report.rows, report["columns"], report.duplicates_detected) == (4, 3, 1)
+    assert report.null_values_per_column == {"age": 1, "workclass": 1}
+    assert report.target_classes == ["<=50K", ">50K"]
