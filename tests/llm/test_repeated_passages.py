@@ -53,5 +53,24 @@ def test_passages_inside_other_text(spark):
     assert {(r.doc_id, r.start_word, r.n_words) for r in got} >= {(i, 30 + i, 51) for i in range(1, 20)}
 
 
+def test_passages_whose_parts_are_older_elsewhere(spark):
+    rng = random.Random(3)
+
+    def prose(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    docs, passages = [], 40
+    for i in range(passages):
+        passage = prose(60)
+        parts = [passage[:30], passage[30:], passage, passage]
+        docs += [(k * 100 + i, " ".join(prose(40) + part + prose(40))) for k, part in enumerate(parts)]
+    got = find_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    covered = {}
+    for r in got:
+        assert r.kept_id == r.doc_id - 100 and r.kept_start_word == r.start_word
+        covered.setdefault(r.doc_id, set()).update(range(r.start_word, r.start_word + r.n_words))
+    assert covered == {300 + i: set(range(40, 100)) for i in range(passages)}
+
+
 def test_empty_table(spark):
     assert find_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
