@@ -2,8 +2,8 @@
 
 The formats (email, ip, card, phone) are found by pattern and checked by their
 digits. Beside them, generators with high recall propose spans that may overlap:
-any number of seven digits or more, and addresses with "at" and "dot" spelled
-out. Gradient-boosted trees judge these by their format and by the words around
+any digit groups side by side that have 7 to 19 digits together, and addresses
+with "at" and "dot" spelled out. Gradient-boosted trees judge these by their format and by the words around
 them; a threshold calibrated on held-out examples for each generator selects
 what is personal.
 
@@ -39,7 +39,9 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-NUMBER = re.compile(r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9])++(?![0-9A-Za-z])")
+NUMBERS = re.compile(r"(?<![0-9A-Za-z])[+(]?[0-9]++(?![A-Za-z])(?:[\x20()./-]{1,2}[0-9]++(?![A-Za-z]))*+")
+GROUP = re.compile(r"[+(]?[0-9]+")
+JOINED_BEFORE, JOINED_AFTER = re.compile(r"([0-9]+)([\x20()./-]{1,2})\Z"), re.compile(r"([\x20()./-]{1,2})([0-9]+)")
 ADDRESS = re.compile(
     r"\b[A-Za-z0-9_.-]{1,64}\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?[A-Za-z0-9-]{1,63}(?:\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?[A-Za-z0-9-]{1,63}){1,5}"
 )
@@ -87,19 +89,34 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Every run of whole digit groups with 7 to 19 digits; runs overlap, since numbers may stand side by side."""
+    for m in NUMBERS.finditer(text):
+        groups = [(g.start(), g.end(), len(g[0].lstrip("+("))) for g in GROUP.finditer(text, *m.span())]
+        for i, (start, _, _) in enumerate(groups):
+            total = 0
+            for _, end, size in groups[i : i + 19]:
+                total += size
+                if total > 19:
+                    break
+                if total >= 7:
+                    yield start, end
+
+
 def candidates(text: str) -> list[tuple[str, int, int]]:
     found = []
     if re.search("[0-9]", text):
-        found = [("number", *m.span()) for m in NUMBER.finditer(text) if 7 <= len(digits(m[0])) <= 19]
+        found = [("number", *span) for span in numbers(text)]
     if "dot" in text:
         found += [("address", *m.span()) for m in ADDRESS.finditer(text)]
     return found
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
-    """Format of a candidate, and cue words in the 40 characters before it."""
+    """Format of a candidate, digits that adjoin it, and cue words in the 40 characters before it."""
     value, before = text[start:end], text[max(0, start - 40) : start]
     groups = [len(g) for g in re.findall("[0-9]+", value)] or [0]
+    left, right = JOINED_BEFORE.search(before), JOINED_AFTER.match(text, end, end + 40)
     return [
         float(x)
         for x in (
@@ -116,12 +133,16 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
             bool(OTHER_CUES.search(before)),
             bool(re.search(r"[$€£#]\s?$", before)),
             len(re.findall(r"(?i)[(\[](?:at|dot)", value)),
+            len(left[1]) if left else 0,
+            len(right[2]) if right else 0,
+            bool(left and left[2] != " "),
+            bool(right and right[1] != " "),
         )
     ]
 
 
-def _example(rng: random.Random, words: list[str]) -> tuple[str, bool]:
-    """An invented identifier or look-alike with a cue word, or none, before it."""
+def _example(rng: random.Random, words: list[str]) -> tuple[str, str, bool]:
+    """A cue word or any other, and an invented identifier or look-alike to follow it."""
 
     def n(pattern: str) -> str:
         return re.sub("#", lambda _: str(rng.randrange(10)), pattern)
@@ -144,22 +165,32 @@ def _example(rng: random.Random, words: list[str]) -> tuple[str, bool]:
             (f"{name} at {host} dot {rng.choice(words)}", "page item"),
         ])
     cue = rng.choice(cues.split()) if rng.random() < 0.7 else rng.choice(words)
-    return f"{cue} {value}", personal
+    return cue, value, personal
 
 
 def labelled_examples(texts: list[str], count: int = EXAMPLES, seed: int = 11) -> pd.DataFrame:
-    """Candidates found in made-up examples amid the words of `texts`, with features and label."""
+    """Candidates found in made-up examples amid the words of `texts`, with features and label.
+
+    Some examples stand side by side. Only a whole identifier is personal, not a part of it or a run across two.
+    """
     rng, rows = random.Random(seed), []
     for _ in range(count):
         words = (rng.choice(texts)[:5_000].split() if texts else []) or ["text"]
-        inserted, personal = _example(rng, words)
+        cue, value, personal = _example(rng, words)
         at = rng.randrange(len(words))
-        before, after = " ".join(words[max(0, at - 8) : at]), " ".join(words[at : at + 8])
-        text = f"{before} {inserted} {after}"
-        place = range(len(before) + 1, len(before) + 1 + len(inserted))
+        text, after = " ".join([*words[max(0, at - 8) : at], cue, ""]), " ".join(words[at : at + 8])
+        first = len(text)
+        labels = {(first, first + len(value)): personal}
+        text += value
+        if rng.random() < 0.3:
+            _, value, personal = _example(rng, words)
+            labels[len(text) + 1, len(text) + 1 + len(value)] = personal
+            text += f" {value}"
+        last = len(text)
+        text += f" {after}"
         for kind, start, end in candidates(text):
-            if start in place and end - 1 in place:
-                rows.append((kind, features(text, kind, start, end), float(personal)))
+            if first <= start and end <= last:
+                rows.append((kind, features(text, kind, start, end), float(labels.get((start, end), False))))
     return pd.DataFrame(rows, columns=["kind", "features", "label"])
 
 
@@ -232,12 +263,18 @@ def train_judge(docs: DataFrame, text: str = "text", precision: float = PRECISIO
 
 
 def added_spans(text: str, known: list[tuple[str, int, int]], judge: Judge) -> list[tuple[str, int, int]]:
-    """Candidates judged personal that don't overlap a known span."""
+    """Candidates judged personal that overlap no known span and lie in no other such candidate."""
     free = [c for c in candidates(text) if not any(c[1] < end and start < c[2] for _, start, end in known)]
     if not free:
         return []
     scores = judge.scores(np.array([features(text, *c) for c in free]))
-    return [c for c, score in zip(free, scores, strict=True) if score >= judge.thresholds[c[0]]]
+    chosen, reached = [], {}
+    personal = [c for c, score in zip(free, scores, strict=True) if score >= judge.thresholds[c[0]]]
+    for kind, start, end in sorted(personal, key=lambda c: (KINDS.index(c[0]), c[1], -c[2])):
+        if end > reached.get(kind, 0):
+            chosen.append((kind, start, end))
+            reached[kind] = end
+    return chosen
 
 
 def personal_spans(text: str | None, judge: Judge) -> list[tuple[str, int, int]]:

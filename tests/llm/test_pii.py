@@ -65,6 +65,18 @@ def test_redaction_changes_only_personal_data(spark, judge):
     assert got == {0: None, 1: "", 2: "plain 12 words", 3: "call [NUMBER] or write [EMAIL] now", 4: "on date 2024-01-15 it rained"}
 
 
+def test_numbers_side_by_side(judge):
+    # The card and phone numbers are made up for the test.
+    for text, wanted in [
+        ("card 4111 1111 1111 1111 12/25 123", ["4111 1111 1111 1111"]),
+        ("phone 555-123-4567 555-987-6543", ["555-123-4567", "555-987-6543"]),
+        ("phone 555-123-4567 2nd floor", ["555-123-4567"]),
+    ]:
+        assert set(wanted) <= {text[start:end] for _, start, end in pii.candidates(text)}
+        left = pii.redacted(text, judge)
+        assert not any(part in left for number in wanted for part in re.findall("[0-9]{3,}", number)), left
+
+
 def test_empty_table(spark, judge):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pii.redact(docs).count() == 0
