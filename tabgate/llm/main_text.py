@@ -24,8 +24,6 @@ from tabgate.llm.columns import free_name, stored
 
 #: Pages of a host that its wrapper is induced from.
 SAMPLE_PAGES = 12
-#: Different pages that must agree before a text inside the content counts as template.
-TEMPLATE_PAGES = 8
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
@@ -197,7 +195,7 @@ def induce(pages: list[str]) -> tuple[str, list[str]]:
     template = [
         f"{x.path} {x.text}"
         for x in at.walk()
-        if x.tag not in PROSE and x.text and different + 1 >= TEMPLATE_PAGES and same.get(id(x), 0) == different
+        if x.tag not in PROSE and x.text and different and same.get(id(x), 0) == different
     ]
     return at.path if total else "", template
 
@@ -223,13 +221,17 @@ def _fallback(node: Node) -> Iterator[Node]:
 
 
 def _blocks(node: Node, path: str, template: frozenset[str], open_block: list[str]) -> Iterator[str]:
-    """Texts of the blocks under `node`; `open_block` gathers the text since the last border."""
+    """Texts of the blocks under `node`; `open_block` gathers the text since the last border.
+
+    Of a node whose own text is template only that text is left out, not its children.
+    """
+    constant = template and f"{path} {_text([p if isinstance(p, str) else ' ' for p in node.parts])}" in template
     for part in node.parts:
         if isinstance(part, str):
-            open_block.append(part)
+            open_block.append(" " if constant else part)
             continue
         inner = f"{path}/{part.tag}"
-        if part.boilerplate or (template and f"{inner} {_text([p for p in part.parts if isinstance(p, str)])}" in template):
+        if part.boilerplate:
             continue
         if part.tag in BLOCKS:
             yield _text(open_block)

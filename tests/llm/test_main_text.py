@@ -34,6 +34,17 @@ def test_wrapper_finds_content_and_drops_the_template(spark):
         assert {r.page_id: r.text for r in got.collect()} == {i: expected(i) for i in range(60)}
 
 
+def test_constant_text_leaves_its_children(spark):
+    rows = [
+        (100 * n + i, f"http://h{n}.example/{i}", f"<body><article><h1>Title {i}</h1><div>Story: <p>Body {i}</p></div></article></body>")
+        for n in (3, 40)
+        for i in range(n)
+    ]
+    got = main_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got if r.page_id < 4000} == {f"Title {i}\nBody {i}" for i in range(3)}
+    assert {r.text for r in got if r.page_id >= 4000} == {f"Title {i}\nBody {i}" for i in range(40)}
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<article><p>a &lt; b<p>cut off <b>here</b> and</arti", "<p>x<!-- <p>no -->y</p>", "<div hidden>z</div>",
              "<article>" + "<p>long text</p>" * 20_000]
