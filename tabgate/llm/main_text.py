@@ -1,7 +1,8 @@
-"""The main text of web pages, found with a wrapper induced for each host.
+"""The main text of web pages, found with a wrapper induced for each layout of a host.
 
-Pages of one host come from one template. A bounded sample of a host's pages is
-parsed and their trees are aligned by simple tree matching. Nodes with the same
+Pages of one host come from a few templates, told apart by where their
+containers stand. A bounded sample of each layout's pages is parsed and their
+trees are aligned by simple tree matching. Nodes with the same
 text on all sampled pages are the template, nodes whose text varies are slots,
 and the element that holds the slots of the article is where every page of the
 host keeps its content. Menus and adverts vary too, so elements that HTML or
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabgate.llm.columns import free_name, stored
 
-#: Pages of a host that its wrapper is induced from.
+#: Pages of a layout that its wrapper is induced from.
 SAMPLE_PAGES = 12
 
 TOKEN = re.compile(
@@ -38,6 +39,8 @@ BLOCKS = frozenset(
     "h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre td th dd dt figcaption b i em strong a code".split())
+#: Elements whose places make up a page's layout.
+CONTAINERS = frozenset("html body main article section div".split())
 #: An element of these ends an open element of the same group.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 NEVER_CONTENT = RAW | frozenset("head nav aside footer form button select svg dialog menu object canvas".split())
@@ -115,6 +118,18 @@ def parse(page: str) -> Node:
     return root
 
 
+def layout(page: str | None) -> str:
+    """The paths of all containers that can hold content; equal for pages of one layout."""
+    paths, todo = set(), [(parse(page or ""), "")]
+    while todo:
+        node, path = todo.pop()
+        for child in node.children:
+            if child.tag in CONTAINERS and not child.boilerplate:
+                paths.add(f"{path}/{child.tag}")
+                todo.append((child, f"{path}/{child.tag}"))
+    return " ".join(sorted(paths))
+
+
 def _text(parts: list) -> str:
     return " ".join(html.unescape("".join(parts)).split())
 
@@ -276,11 +291,18 @@ def induce_wrappers(pages: DataFrame, host: str, page_id: str = "page_id", page:
 def with_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """`pages` with a column `text`: the main text of the whole page, empty if there is none or the page is null.
 
-    Hosts are taken from the urls; pages without one have no wrapper. Repeated
+    Hosts are taken from the urls; pages without one have no wrapper. Others use
+    the wrapper of the pages of their host that have the same layout. Repeated
     rows stay, and an existing column `text` is replaced.
     """
     host = free_name([*pages.columns, "content", "template"], "host")
     hosted = pages.withColumn(host, F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][\w+.-]*://([^/:?#]+)", 1)))
+
+    @F.pandas_udf("string")
+    def layouts(texts: pd.Series) -> pd.Series:
+        return pd.Series([layout(text) for text in texts], dtype=object)
+
+    hosted = hosted.withColumn(host, F.when(F.col(host) != "", F.concat_ws(" ", host, F.md5(layouts(page)))))
     wrappers = stored(induce_wrappers(hosted, host, page_id, page), "wrappers")
     wrapper = free_name(hosted.columns, "wrapper")
     wrappers = wrappers.select(host, F.struct("content", "template").alias(wrapper))

@@ -45,6 +45,13 @@ def test_constant_text_leaves_its_children(spark):
     assert {r.text for r in got if r.page_id >= 4000} == {f"Title {i}\nBody {i}" for i in range(40)}
 
 
+def test_each_layout_of_a_host_has_its_own_wrapper(spark):
+    kinds = ["<div><h1>Note {0}</h1><p>Short {0}</p></div>", "<div>Caption {0}</div><article><h1>Title {0}</h1><p>Long text {0}</p></article>"]
+    rows = [(i, f"http://h.example/{i}", f"<html><body>{kinds[i % 2].format(i)}</body></html>") for i in range(40)]
+    got = main_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all((f"Long text {r.page_id}" if r.page_id % 2 else f"Short {r.page_id}") in r.text for r in got)
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<article><p>a &lt; b<p>cut off <b>here</b> and</arti", "<p>x<!-- <p>no -->y</p>", "<div hidden>z</div>",
              "<article>" + "<p>long text</p>" * 20_000]
