@@ -3,10 +3,11 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from tabgate.llm import queries
-from tabgate.llm.repeated_bytes import remove_repeated_bytes
+from tabgate.llm.repeated_bytes import ANCHOR, LENGTH, entries, remove_repeated_bytes, string_hashes
 
 
 def by_hand(docs):
@@ -56,5 +57,15 @@ def test_odd_rows_in_batches(spark, batches):
     assert rows(remove_repeated_bytes(table, batches)) == by_hand(docs)
 
 
+def test_contents_around_a_common_string_stay_apart():
+    rng, count = np.random.default_rng(6), 400_000
+    letters = rng.integers(97, 123, 200_000).astype(np.uint8)
+    at = int(np.argmin(string_hashes(letters)[0]))
+    texts = rng.integers(97, 123, (count, LENGTH)).astype(np.uint8)
+    texts[:, 12 : 12 + ANCHOR] = letters[at : at + ANCHOR]
+    found, _ = entries(texts.ravel(), np.arange(count + 1) * LENGTH)
+    assert len(np.unique(found[["key", "content"]])) == len(found) == count
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
