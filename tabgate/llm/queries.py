@@ -7,12 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgate.llm import decontamination, main_text, near_duplicates, packing, pii, quality, secrets, warc
+from tabgate.llm import decontamination, main_text, near_duplicates, packing, pii, quality, secrets, url_filter, warc
 from tabgate.llm import repeated_bytes
 from tabgate.llm import repeated_passages as repeated
 from tabgate.llm.columns import read_table
 from tabgate.session import fresh_dir
 
+#: Sites whose pages are taken or left whatever their URLs say otherwise; the longest that fits decides.
+SITE_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by format, a digest of those spans, and all spans as text."""
@@ -93,3 +102,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the byte strings that an earlier one has."""
     return repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page's URL lets it into the corpus, by site rules and by its vocabulary."""
+    judged = url_filter.judge_url("url", SITE_RULES).alias("judged")
+    return read_table(spark, data_dir, "pages").select("page_id", judged).select("page_id", "judged.*")
