@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgate.llm import decontamination, main_text, near_duplicates, packing, pii, quality, secrets, url_filter, warc
+from tabgate.llm import decontamination, main_text, manifest, near_duplicates, packing, pii, quality, secrets, url_filter, warc
 from tabgate.llm import repeated_bytes
 from tabgate.llm import repeated_passages as repeated
 from tabgate.llm.columns import read_table
@@ -104,6 +105,28 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
 
 
+def table_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A digest of the whole table of documents, and for each row the proof that it is in there unchanged.
+
+    To show that a proof tells changed rows, one in three is checked with its text in lower case.
+    """
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    found = manifest.leaf(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), F.when(changed, lower).otherwise(F.col("text")))
+    docs = read_table(spark, data_dir, "documents").withColumn("found", found)
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    rows = manifest.build_manifest(docs, fields, row_id="doc_id", group="lang", keep=["found"])
+    digests = {
+        "leaf": F.col("leaf"),
+        "subroot": F.col("subroot"),
+        "root": F.col("root"),
+        "proof_sha256": manifest.digest_of_all(manifest.siblings(F.col("path"))),
+        "folded_root": manifest.fold(F.col("found"), F.col("path")),
+    }
+    shown = rows.select("doc_id", *[F.lower(F.hex(digest)).alias(name) for name, digest in digests.items()])
+    return shown.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each web page's URL lets it into the corpus, by site rules and by its vocabulary."""
     judged = url_filter.judge_url("url", SITE_RULES).alias("judged")
