@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgate.llm import decontamination, main_text, manifest, near_duplicates, packing, pii, quality, secrets, url_filter, warc
+from tabgate.llm import decontamination, main_text, manifest, near_duplicates, packing, pii, quality, secrets, token_alignment, url_filter, warc
 from tabgate.llm import repeated_bytes
 from tabgate.llm import repeated_passages as repeated
 from tabgate.llm.columns import read_table
@@ -127,6 +127,15 @@ def table_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown.withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual its matches are in all of them."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    rows = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return rows.withColumn("groups_sha256", digest).drop("groups")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each web page's URL lets it into the corpus, by site rules and by its vocabulary."""
     judged = url_filter.judge_url("url", SITE_RULES).alias("judged")
