@@ -1,15 +1,14 @@
 """A Merkle manifest of a table: one digest for all rows, and a proof for each.
 
 Every row is a leaf. The leaves of a group, in the order of their ids, form a tree:
-each run of `ARITY` neighbours becomes one parent until a single node, the group's
+each run of eight neighbours becomes one parent until a single node, the group's
 subroot, is left. The subroots form the top tree in the same way, and its last node is
 the root of the whole table. Whoever holds the root can check one row with the
 digests of its siblings on each level, without the other rows.
 
-A tree is built level by level. Every node knows its place, works out the places of the
-nodes in its run from it, and an equijoin fetches their digests, so that each node
-carries its siblings. The first node of each run then gives the parent. No group,
-level or tree is ever gathered in one task.
+A tree is built level by level. The first node of each run works out its siblings' places
+from its own, an equijoin of the level with itself fetches their digests, and the first
+node gives the parent. No group, level or tree is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from tabgate.llm.columns import stored
 
 ARITY = 8
+PATH = "array<struct<slot:int,run:array<binary>>>"
 
 
 def digest(text: Column) -> Column:
@@ -63,49 +63,49 @@ def numbered(rows: DataFrame, tree: list[str], order: list[str]) -> DataFrame:
     return placed.select(*rows.columns, (F.col("first") + F.col("within")).alias("place"), "size")
 
 
-def with_runs(nodes: DataFrame, arity: int) -> DataFrame:
-    """`nodes` (tree, size, place, digest) with `run` for the digest: those of the node and its siblings, in order."""
-    start = F.col("place") - F.col("place") % arity
-    sought = F.explode(F.sequence(start, F.least(start + arity, F.col("size")) - 1)).alias("sibling")
-    known = nodes.select("tree", F.col("place").alias("sibling"), "digest")
-    found = nodes.select("tree", "size", "place", sought).join(known, ["tree", "sibling"])
-    run = F.array_sort(F.collect_list(F.struct("sibling", "digest")))["digest"]
-    return found.groupBy("tree", "size", "place").agg(run.alias("run"))
-
-
-def build_levels(nodes: DataFrame, arity: int) -> list[DataFrame]:
-    """The levels (tree, size, place, run) of all trees from the leaves up; a tree's last level has one node."""
-    levels = []
-    while not levels or not nodes.isEmpty():
-        levels.append(stored(with_runs(nodes, arity), "level"))
-        first_of_run = levels[-1].where((F.col("size") > 1) & (F.col("place") % arity == 0))
-        nodes = first_of_run.select(
-            "tree",
-            F.ceil(F.col("size") / arity).alias("size"),
-            F.floor(F.col("place") / arity).alias("place"),
-            digest_of_all(F.col("run")).alias("digest"),
-        )
+def parents_of(nodes: DataFrame, arity: int) -> DataFrame:
+    """The parents of `nodes` (tree, size, place, digest), with the digests of their `run` of nodes, in order.
+
+    The first node of each run works out its siblings' places and finds them by a join.
+    """
+    first = nodes.where((F.col("size") > 1) & (F.col("place") % arity == 0))
+    places = F.sequence("place", F.least(F.col("place") + arity, F.col("size")) - 1)
+    sought = first.select("tree", "size", F.floor(F.col("place") / arity).alias("parent"), F.explode(places).alias("place"))
+    runs = sought.join(nodes.select("tree", "place", "digest"), ["tree", "place"]).groupBy("tree", "size", "parent")
+    found = runs.agg(F.array_sort(F.collect_list(F.struct("place", "digest")))["digest"].alias("run"))
+    size = F.ceil(F.col("size") / arity).alias("size")
+    return found.select("tree", size, F.col("parent").alias("place"), digest_of_all(F.col("run")).alias("digest"), "run")
+
+
+def build_levels(leaves: DataFrame, arity: int) -> list[DataFrame]:
+    """All levels of the trees from the leaves up; a tree ends on the level where its size is 1."""
+    levels = [leaves]
+    while not levels[-1].where("size > 1").isEmpty():
+        levels.append(stored(parents_of(levels[-1], arity), "level"))
     return levels
 
 
 def last_nodes(levels: list[DataFrame]) -> DataFrame:
     """(tree, digest) of the node that is left of each tree."""
-    return reduce(DataFrame.union, [level.where("size = 1").select("tree", F.col("run")[0].alias("digest")) for level in levels])
+    return reduce(DataFrame.union, [level.where("size = 1").select("tree", "digest") for level in levels])
 
 
-def paths_to_top(levels: list[DataFrame], above: DataFrame, arity: int) -> DataFrame:
-    """(tree, place, path) of each leaf; `above` has the path (tree, path) from each tree's last node on.
+def with_paths(levels: list[DataFrame], above: DataFrame, arity: int) -> DataFrame:
+    """The leaves with their `path`; `above` has the path (tree, path) from each tree's last node on.
 
     A path has a step for each level: the node's slot in its run and the run's digests.
     """
-    step = F.struct((F.col("place") % arity).cast("int").alias("slot"), "run")
-    paths = above.select("tree", F.lit(0).cast("bigint").alias("place"), "path").limit(0)
+    step = F.struct((F.col("place") % arity).cast("int").alias("slot"), "run_above")
+    out = None
     for level in reversed(levels):
-        parents = paths.select("tree", F.col("place").alias("parent"), F.col("path").alias("rest"))
-        inner = level.where("size > 1").withColumn("parent", F.floor(F.col("place") / arity)).join(parents, ["tree", "parent"])
-        ended = level.where("size = 1").join(above, "tree")
-        paths = inner.select("tree", "place", F.concat(F.array(step), "rest").alias("path")).union(ended.select("tree", "place", "path"))
-    return paths
+        own = [F.col(c) for c in level.columns]
+        ended = level.where("size = 1").join(above, "tree").select(*own, "path")
+        if out is not None:
+            parents = out.select("tree", F.col("place").alias("parent"), F.col("run").alias("run_above"), F.col("path").alias("rest"))
+            inner = level.where("size > 1").withColumn("parent", F.floor(F.col("place") / arity)).join(parents, ["tree", "parent"])
+            ended = ended.union(inner.select(*own, F.concat(F.array(step).cast(PATH), "rest")))
+        out = ended
+    return out
 
 
 def siblings(path: Column) -> Column:
@@ -135,23 +135,22 @@ def build_manifest(
     leaves = stored(rows.select(F.col(group).cast("string").alias("group"), carried.alias("row"), leaf(*map(F.col, fields)).alias("digest")), "leaves")
     leaves = numbered(leaves.withColumn("id", F.col("row.id")), ["group"], ["id", "digest"])
 
-    groups = numbered(leaves.select("group").distinct(), [], ["group"])
-    trees = groups.select(F.col("group").alias("group_"), F.col("place").alias("tree"), F.col("size").alias("trees"))
+    groups = stored(numbered(leaves.select("group").distinct(), [], ["group"]), "groups")
+    trees = groups.select(F.col("group").alias("group_"), F.col("place").alias("tree"))
     leaves = stored(leaves.join(trees, F.col("group").eqNullSafe(F.col("group_"))), "leaves")
-    levels = build_levels(leaves.select("tree", "size", "place", "digest"), arity)
+    levels = build_levels(leaves, arity)
     subroots = last_nodes(levels)
 
-    sizes = leaves.select("tree", "trees").distinct()
-    tops = subroots.join(sizes, "tree").select(
-        F.lit(0).cast("bigint").alias("tree"), F.col("trees").alias("size"), F.col("tree").alias("place"), "digest"
-    )
+    sizes = groups.select(F.col("place").alias("tree"), "size")
+    tops = subroots.join(sizes, "tree").select(F.lit(0).cast("bigint").alias("tree"), "size", F.col("tree").alias("place"), "digest")
     top_levels = build_levels(tops, arity)
-    end = last_nodes(top_levels).select("tree", F.expr("array()").cast("array<struct<slot:int,run:array<binary>>>").alias("path"))
-    above = paths_to_top(top_levels, end, arity).select(F.col("place").alias("tree"), "path")
-    root = last_nodes(top_levels).first()
+    roots = last_nodes(top_levels)
+    end = roots.select("tree", F.array().cast(PATH).alias("path"))
+    above = with_paths(top_levels, end, arity).select(F.col("place").alias("tree"), "path")
+    root = roots.first()
 
-    proven = leaves.join(paths_to_top(levels, above, arity), ["tree", "place"]).join(subroots.toDF("tree", "subroot"), "tree")
-    return proven.select(
+    levels[0] = leaves.join(subroots.toDF("tree", "subroot"), "tree")
+    return with_paths(levels, above, arity).select(
         F.col("row.id").alias(row_id),
         *[F.col(f"row.k{i}").alias(c) for i, c in enumerate(keep or [])],
         F.col("digest").alias("leaf"),
