@@ -10,17 +10,13 @@ The first pass aligns the documents and counts each partition's links in a dense
 under these numbers; the vectors are summed in a tree. The second pass aligns the
 documents again and looks the sums up, checking the stored pair each time.
 
-Neither tokenizer joins the end of a word with the space behind it, so texts are aligned
-word by word, and common words only once in each pass.
+Texts are tokenized once, and both passes read the stored ids.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,50 +32,41 @@ from tabgate.llm.packing import load_encoding
 BATCH = 256
 #: Vectors that one task adds up on each level of the tree.
 FAN_IN = 32
-#: Aligned words that a task remembers, each of at most so many characters.
-REMEMBERED, LONGEST = 100_000, 50
 
-WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
-
-class Vocabularies:
+class Tokenizers:
     """Two tokenizers of the same texts: a byte-level one (a), given as ranks, and a piece model (b)."""
 
     def __init__(self, ranks: bytes, model: bytes):
-        self.encoding = load_encoding(ranks)
-        self.pieces = pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.a = {i: self.encoding.decode_single_token_bytes(i) for i in range(self.encoding.n_vocab - 1)}
-        self.b = {}
-        for i in range(pieces.get_piece_size()):
-            if pieces.is_byte(i):
-                self.b[i] = bytes([int(pieces.id_to_piece(i)[3:-1], 16)])
-            elif not (pieces.is_control(i) or pieces.is_unknown(i)):
-                self.b[i] = pieces.id_to_piece(i).replace("▁", " ").encode()
-        self.by_word = not any(b" " in token.lstrip(b" ") for token in self.b.values())
-
-    def words(self, text: str | None) -> list[str]:
-        """A text, with a space put before it, in parts that each tokenizer treats by itself."""
-        if not text:
-            return []
-        return WORD_START.split(f" {text}") if self.by_word else [f" {text}"]
+        self.encoding, self.pieces = load_encoding(ranks), sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.a = [self.encoding.decode_single_token_bytes(i) for i in range(self.encoding.n_vocab - 1)]
+        self.b = list(map(self._bytes_of_piece, range(self.pieces.get_piece_size())))
+
+    def _bytes_of_piece(self, i: int) -> bytes:
+        if self.pieces.is_control(i) or self.pieces.is_unknown(i):
+            return b""
+        piece = self.pieces.id_to_piece(i)
+        return bytes([int(piece[3:-1], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
+
+    def encode(self, text: str | None) -> tuple[bytes, bytes]:
+        """The ids of both vocabularies, as little-endian 32-bit numbers, of a text with a space before it.
+
+        A text that is null or empty, or that b's tokens don't spell, has none.
+        """
+        b = self.pieces.encode(text or "")
+        if not text or b"".join([self.b[i] for i in b]) != f" {text}".encode():
+            return b"", b""
+        return tuple(np.array(ids, "<u4").tobytes() for ids in (self.encoding.encode_ordinary(f" {text}"), b))
 
     def linkable(self) -> np.ndarray:
         """The keys of all pairs of which one token is a suffix of the other, in order."""
-        same = [defaultdict(list), defaultdict(list)]
-        for tokens, ids in zip((self.a, self.b), same):
-            for i, token in tokens.items():
+        ids_a, ids_b = defaultdict(list), defaultdict(list)
+        for tokens, ids in ((self.a, ids_a), (self.b, ids_b)):
+            for i, token in enumerate(tokens):
                 ids[token].append(i)
-        pairs = set()
-        for token, ids in same[0].items():
-            pairs.update((i, j) for at in range(len(token)) for j in same[1].get(token[at:], ()) for i in ids)
-        for token, ids in same[1].items():
-            pairs.update((i, j) for at in range(len(token)) for i in same[0].get(token[at:], ()) for j in ids)
-        return np.array(sorted(i << 32 | j for i, j in pairs), np.uint64)
-
-
-@lru_cache(maxsize=1)
-def load_vocabularies(ranks: bytes, model: bytes) -> Vocabularies:
-    return Vocabularies(ranks, model)
+        keys = {i << 32 | j for token, ids in ids_a.items() for at in range(len(token)) for j in ids_b.get(token[at:], ()) for i in ids}
+        keys |= {i << 32 | j for token, ids in ids_b.items() for at in range(len(token)) for i in ids_a.get(token[at:], ()) for j in ids}
+        return np.array(sorted(keys), np.uint64)
 
 
 class PerfectHash:
@@ -120,36 +107,48 @@ class PerfectHash:
         return out
 
 
-class Aligned(NamedTuple):
-    """The tokens of one word: their numbers, groups like `a1,a2|b1;a3|b2,b3`, and the keys of the linked pairs."""
-
-    n_a: int
-    n_b: int
-    groups: str
-    links: np.ndarray
+class Aligner:
+    """Aligns the ids of both vocabularies, many documents at once."""
+
+    def __init__(self, tokenizers: Tokenizers):
+        self.lengths = [np.array(list(map(len, tokens)), np.int64) for tokens in (tokenizers.a, tokenizers.b)]
+        self.pairs = PerfectHash(tokenizers.linkable())
+
+    def links(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places in `a` and `b` of the tokens that end together, and the numbers of these pairs."""
+        ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+        ending = np.zeros(ends_a[-1] + 1 if len(a) else 1, np.int8)
+        ending[ends_a] = 1
+        ending[ends_b] += 1
+        last_a, last_b = np.flatnonzero(ending[ends_a] == 2), np.flatnonzero(ending[ends_b] == 2)
+        return last_a, last_b, self.pairs(a[last_a].astype(np.uint64) << np.uint64(32) | b[last_b])
+
+    def labels(self) -> np.ndarray:
+        """The texts of all ids in a list of groups: of a's within and at the end of a group's part, then of b's."""
+        return np.array([f"{i}{mark}" for lengths, marks in zip(self.lengths, (",|", ",;")) for mark in marks for i in range(len(lengths))], object)
+
+    def in_groups(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> np.ndarray:
+        """The places in `labels` that spell the groups `a1,a2|b1;a3|b2,b3;` of all tokens."""
+        n_a, n_b = map(len, self.lengths)
+        sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        out = np.empty(len(a) + len(b), np.int32)
+        label_a, label_b = a.astype(np.int32), b.astype(np.int32) + 2 * n_a
+        label_a[last_a] += n_a
+        label_b[last_b] += n_b
+        out[np.arange(len(a)) + np.repeat(last_b + 1 - sizes_b, sizes_a)] = label_a
+        out[np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)] = label_b
+        return out
 
 
-def align_word(vocabularies: Vocabularies, word: str) -> Aligned | None:
-    """The alignment of a word that starts with a space, or None if the tokens don't spell it."""
-    a = vocabularies.encoding.encode_ordinary(word)
-    b = vocabularies.pieces.encode(word[1:])
-    tokens_a, tokens_b = [vocabularies.a[i] for i in a], [vocabularies.b.get(i, b"") for i in b]
-    if not b"".join(tokens_a) == b"".join(tokens_b) == word.encode():
-        return None
-    ends_a, ends_b = np.cumsum([len(t) for t in tokens_a]), np.cumsum([len(t) for t in tokens_b])
-    _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-    groups, from_a, from_b = [], 0, 0
-    for to_a, to_b in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
-        groups.append(f"{','.join(map(str, a[from_a:to_a]))}|{','.join(map(str, b[from_b:to_b]))}")
-        from_a, from_b = to_a, to_b
-    links = np.array(a, np.uint64)[last_a] << np.uint64(32) | np.array(b, np.uint64)[last_b]
-    return Aligned(len(a), len(b), ";".join(groups), links)
+def ids_of(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a column, and where each row's start and the last one's end."""
+    rows = batch.column(name).to_pylist()
+    return np.frombuffer(b"".join(rows), "<u4"), np.cumsum([0, *[len(ids) // 4 for ids in rows]])
 
 
-def remembering(function):
-    """`function` of a word, with the results of recent short words kept."""
-    recent = lru_cache(REMEMBERED)(function)
-    return lambda word: recent(word) if len(word) <= LONGEST else function(word)
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, BATCH) for start in range(0, batch.num_rows, BATCH))
 
 
 def tree_sum(vectors: DataFrame, size: int) -> np.ndarray:
@@ -159,7 +158,7 @@ def tree_sum(vectors: DataFrame, size: int) -> np.ndarray:
         total = np.zeros(size, np.int64)
         for counts in rows.column("counts"):
             total += np.frombuffer(counts.as_buffer(), np.int64)
-        return pa.table({"part": [rows.column("part")[0].as_py() // FAN_IN], "counts": [total.tobytes()]}, pa.schema([("part", pa.int32()), ("counts", pa.binary())]))
+        return pa.table({"part": pa.array([rows.column("part")[0].as_py() // FAN_IN], pa.int32()), "counts": [total.tobytes()]})
 
     vectors = stored(vectors, "counts")
     while vectors.count() > 1:
@@ -181,58 +180,48 @@ def align_tokens(docs: DataFrame, rank_file: str, model_file: str, doc_id: str =
     context = docs.sparkSession.sparkContext
     with open(rank_file, "rb") as ranks, open(model_file, "rb") as model:
         content = ranks.read(), model.read()
-    files = context.broadcast(content)
-    numbers = PerfectHash(load_vocabularies(*content).linkable())
-    numbering, size = context.broadcast(numbers), len(numbers.keys)
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    files, aligner = context.broadcast(content), Aligner(Tokenizers(*content))
+    shared, size = context.broadcast(aligner), len(aligner.pairs.keys)
+
+    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizers = Tokenizers(*files.value)
+        for batch in slices(batches):
+            a, b = zip(*map(tokenizers.encode, batch.column(1).to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["id", "a", "b"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies, counts = load_vocabularies(*files.value), np.zeros(size, np.int64)
-        align = remembering(lambda word: align_word(vocabularies, word))
-        for batch in batches:
-            for start in range(0, batch.num_rows, BATCH):
-                seen = Counter()
-                for text in batch.column(0).slice(start, BATCH).to_pylist():
-                    words = vocabularies.words(text)
-                    if None not in map(align, words):
-                        seen.update(words)
-                links = [align(word).links for word in seen]
-                if links:
-                    times = np.repeat(list(seen.values()), [len(x) for x in links])
-                    np.add.at(counts, numbering.value(np.concatenate(links)), times)
-        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([counts.tobytes()])], ["part", "counts"])
-
-    counts = tree_sum(texts.select("text").mapInArrow(count, "part int, counts binary"), size)
-    b_ids = (numbers.keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    highest = np.zeros(b_ids.max(initial=0) + 1, np.int64)
+        counts = np.zeros(size, np.int64)
+        for batch in slices(batches):
+            numbers = shared.value.links(ids_of(batch, "a")[0], ids_of(batch, "b")[0])[2]
+            counts += np.bincount(numbers, minlength=size)
+        part = pa.array([TaskContext.get().partitionId()], pa.int32())
+        yield pa.RecordBatch.from_arrays([part, pa.array([counts.tobytes()])], ["part", "counts"])
+
+    kind = docs.schema[doc_id].dataType.simpleString()
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    tokens = stored(texts.mapInArrow(tokenize, f"id {kind}, a binary, b binary"), "tokens")
+    counts = tree_sum(tokens.select("a", "b").mapInArrow(count, "part int, counts binary"), size)
+
+    b_ids = (aligner.pairs.keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    highest = np.zeros(len(aligner.lengths[1]), np.int64)
     np.maximum.at(highest, b_ids, counts)
     totals = context.broadcast((counts, counts == highest[b_ids]))
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies, (counts, best) = load_vocabularies(*files.value), totals.value
-
-        @remembering
-        def measure(word: str) -> tuple[int, int, int, int, int, str] | None:
-            aligned = align_word(vocabularies, word)
-            if aligned is None:
-                return None
-            at = numbering.value(aligned.links)
-            return aligned.n_a, aligned.n_b, len(at), int(best[at].sum()), int(counts[at].sum()), aligned.groups
-
-        for batch in batches:
-            for start in range(0, batch.num_rows, BATCH):
-                part, rows = batch.slice(start, BATCH), []
-                for text in part.column(1).to_pylist():
-                    words = [measure(word) for word in vocabularies.words(text)]
-                    if words and None not in words:
-                        *sums, groups = zip(*words)
-                        rows.append([*map(sum, sums), ";".join(groups)])
-                    else:
-                        rows.append([0, 0, 0, 0, 0, ""])
-                n_a, n_b, n_links, n_best, count_sum, groups = map(pa.array, zip(*rows))
-                yield pa.RecordBatch.from_arrays([part.column(0), n_a, n_b, n_links, n_links, n_best, count_sum, groups], names)
+        aligner, (counts, best) = shared.value, totals.value
+        labels = aligner.labels()
+        for batch in slices(batches):
+            (a, starts_a), (b, starts_b) = ids_of(batch, "a"), ids_of(batch, "b")
+            last_a, last_b, numbers = aligner.links(a, b)
+            starts = np.searchsorted(last_a, starts_a)
+            n_links, n_best, count_sum = (
+                np.diff(np.concatenate([[0], np.cumsum(x)])[starts]) for x in (np.ones_like(numbers), best[numbers], counts[numbers])
+            )
+            spelled, at = labels[aligner.in_groups(a, b, last_a, last_b)], (starts_a + starts_b).tolist()
+            groups = ["".join(spelled[i:j].tolist())[:-1] for i, j in zip(at, at[1:])]
+            columns = [np.diff(starts_a), np.diff(starts_b), n_links, n_links, n_best, count_sum, groups]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], names)
 
     names = [doc_id, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-    kind = docs.schema[doc_id].dataType.simpleString()
     columns = ", ".join([f"`{doc_id}` {kind}", *[f"{name} bigint" for name in names[1:-1]], "groups string"])
-    return texts.mapInArrow(look_up, columns)
+    return tokens.mapInArrow(look_up, columns)
