@@ -20,13 +20,17 @@ from tabgate import config as C
 from tabgate.operators import metrics as M
 from tabgate.operators import profiling as P
 from tabgate.operators import quality as Q
-from tabgate.operators.cleaning import clean_features, clean_labels, numeric_columns, string_columns
+from tabgate.functions.text import normalize_label, quote
+from tabgate.operators.cleaning import (clean_features, clean_labels, is_index_column, numeric_columns, resolve_target,
+                                        string_columns)
 from tabgate.operators.features import Preprocessor, fit_preprocessor
 from tabgate.operators.model import LogisticModel, fit_logistic, score
 from tabgate.operators.split import stratified_split
 from tabgate.plans.common import CLEANED_FEATURES_SQL, cleaned_features, cleaned_labels
 from tabgate.plans.monitoring import retrain_decision
 from tabgate.session import fresh_dir, saved_table, work_root
+from tabgate.sources.csv import require_files, with_types
+from tabgate.sources.csv_records import ROW, read_records, scan
 from tabgate.sources.runs import new_run_id, publish_run
 from tabgate.sources.tables import path_exists, read_table, table_path
 
@@ -36,9 +40,10 @@ REGISTERED_ARTIFACTS = ["baseline", "evaluation_metrics", "feature_metadata", "i
 
 @dataclass(frozen=True)
 class RunFolder:
-    """Where one run's tables live."""
+    """Where one run's tables live, and the column that keys its feature and label rows."""
 
     root: str
+    key: str = C.KEY
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -75,11 +80,16 @@ def ingest(spark: SparkSession, data_dir: str, run: RunFolder) -> DataFrame:
             raise FileNotFoundError(f"input table {name} is missing in {data_dir}")
     features = clean_features(read_table(spark, data_dir, C.FEATURES_TABLE))
     labels = clean_labels(read_table(spark, data_dir, C.TARGETS_TABLE))
+    return _write_ingested(spark, features, labels, run)
+
+
+def _write_ingested(spark: SparkSession, features: DataFrame, labels: DataFrame, run: RunFolder) -> DataFrame:
+    """Write the cleaned tables and their report."""
     features.write.mode("overwrite").parquet(run.features)
     labels.write.mode("overwrite").parquet(run.labels)
     features = spark.read.parquet(run.features)
     labels = spark.read.parquet(run.labels)
-    cols = [c for c in features.columns if c != C.KEY]
+    cols = [c for c in features.columns if c != run.key]
     nulls = P.null_profile(features, cols)
     null_map = nulls.where(F.col("nulls") > 0).agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "nulls"))).alias("null_values_per_column"))
@@ -102,14 +112,39 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.json(run.path("ingestion_report"), schema=report.schema)
 
 
+def ingest_exported_files(spark: SparkSession, features_path: str, labels_path: str, run: RunFolder) -> DataFrame:
+    """Ingest a feature file and a label file that share no key; the ingestion report.
+
+    The records of both CSV files are paired by position. ``run.key`` is the feature
+    file's index column, or the record's number in the file, from 0, if there is none.
+    Columns named in the preset get its kinds, all others are inferred. Labels that are
+    missing stay as nulls. Fails before writing anything if a file is absent or if
+    the numbers of records differ. Later stages can go on from ``run``.
+    """
+    require_files(spark, features_path, labels_path)
+    files = [scan(spark, path) for path in (features_path, labels_path)]
+    if files[0].count != files[1].count:
+        raise ValueError(f"{files[0].count} feature records can't be paired with {files[1].count} labels")
+    features, labels = (read_records(spark, f) for f in files)
+    target = resolve_target(labels, key=ROW)
+    pairs = saved_table(features.join(labels.select(ROW, F.col(quote(target)).alias("_label")), ROW), "record_pairs")
+
+    index = [c for c in files[0].names if is_index_column(c)][:1]
+    keyed = pairs.withColumn(run.key, F.col(quote(index[0])) if index else F.col(ROW).cast("string"))
+    kept = [c for c in files[0].names if not is_index_column(c)]
+    typed = with_types(keyed.select(run.key, *map(quote, kept)), strings=tuple(c for c in kept if c in C.CATEGORICAL_FEATURES))
+    label = F.when(~F.col("_label").isin(*C.NA_TOKENS), normalize_label("_label"))
+    return _write_ingested(spark, clean_features(typed, run.key), keyed.select(F.col(run.key).cast("bigint"), label.alias(C.LABEL)), run)
+
+
 # ---- validate ------------------------------------------------------------------
 
 def validate(spark: SparkSession, run: RunFolder, raise_on_failure: bool = True) -> DataFrame:
     """Profile the cleaned tables, apply the rules, write the full report, then gate."""
     features = spark.read.parquet(run.features)
     labels = spark.read.parquet(run.labels)
-    cols = [c for c in features.columns if c != C.KEY]
-    num, cat = numeric_columns(features), string_columns(features)
+    cols = [c for c in features.columns if c != run.key]
+    num, cat = numeric_columns(features, (run.key,)), string_columns(features, (run.key,))
     nulls = P.null_profile(features, cols).persist(StorageLevel.MEMORY_AND_DISK)
     dist = P.class_distribution(labels)
     parity = Q.row_count_parity(features, labels)
@@ -178,7 +213,7 @@ def validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_features(spark: SparkSession, run: RunFolder) -> tuple[Preprocessor, DataFrame]:
     """Fit the preprocessor on all cleaned feature rows, save it, return it and the metadata."""
     features = spark.read.parquet(run.features)
-    pre = fit_preprocessor(features, numeric_columns(features), string_columns(features))
+    pre = fit_preprocessor(features, numeric_columns(features, (run.key,)), string_columns(features, (run.key,)))
     pre.save(spark, run.path("preprocessor"))
     meta = features.agg(F.count(F.lit(1)).alias("n_rows")).select(
         "n_rows", F.lit(len(pre.input_columns)).alias("n_original_features"),
@@ -203,7 +238,7 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled(spark: SparkSession, run: RunFolder) -> DataFrame:
     labels = spark.read.parquet(run.labels).where(F.col("label").isNotNull())
-    return spark.read.parquet(run.features).join(labels, C.KEY, "inner")
+    return spark.read.parquet(run.features).join(labels, run.key, "inner")
 
 
 def train(spark: SparkSession, run: RunFolder, pre: Preprocessor,
@@ -216,10 +251,10 @@ def train(spark: SparkSession, run: RunFolder, pre: Preprocessor,
     """
     if not path_exists(spark, run.path("baseline")):
         raise FileNotFoundError("the run has no cleaned feature table to train on")
-    split = stratified_split(labelled(spark, run), "label", C.KEY, params.test_size, params.seed)
+    split = stratified_split(labelled(spark, run), "label", run.key, params.test_size, params.seed)
     split.write.parquet(run.path("split"))
     split = spark.read.parquet(run.path("split"))
-    assigned = spark.read.parquet(run.features).join(split, C.KEY)
+    assigned = spark.read.parquet(run.features).join(split, run.key)
     model = fit_logistic(pre, assigned.where(F.col("split") == "train"))
     model.save(run.path("model"))
     spark.createDataFrame([(new_run_id()[0],)], "run_id string").coalesce(1).write.parquet(run.path("model_id"))
@@ -288,8 +323,8 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest(spark, data_dir, run)
     pre, _ = build_features(spark, run)
     train(spark, run, pre)
-    split = spark.read.parquet(run.path("split")).where(F.col("split") == "validation").select(C.KEY)
-    rows = labelled(spark, run).join(split, C.KEY)
+    split = spark.read.parquet(run.path("split")).where(F.col("split") == "validation").select(run.key)
+    rows = labelled(spark, run).join(split, run.key)
     return evaluate(spark, run, rows).drop("timestamp_utc")
 
 

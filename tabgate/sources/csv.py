@@ -1,6 +1,7 @@
 """Headed CSV files with NA tokens and inferred column types.
 
-Every field is first read as text, keeping its white space. Fields equal
+Every field is first read as text, keeping its white space, in splits (see
+``csv_records``). Fields equal
 to an NA token become null. Then one aggregate over all columns counts,
 per column, the non-null fields that are not integers and those that are
 not numbers, which decides each column's type: bigint, double or string.
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tabgate.config import NA_TOKENS
 from tabgate.functions.text import quote
+from tabgate.session import saved_table
+from tabgate.sources.csv_records import ROW, read_records, scan
 from tabgate.sources.tables import path_exists
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -20,12 +23,6 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("escape", '"').option("multiLine", True).csv(path))
-
-
 def infer_types(text: DataFrame) -> dict[str, str]:
     """Column -> 'bigint', 'double' or 'string' from one aggregate."""
     aggs = []
@@ -41,19 +38,28 @@ def infer_types(text: DataFrame) -> dict[str, str]:
     return types
 
 
-def read_csv_typed(spark: SparkSession, path: str, na_tokens=NA_TOKENS) -> DataFrame:
-    """Read a headed CSV: NA tokens null, column types inferred, strings kept as written."""
-    text = read_csv_text(spark, path)
+def with_types(text: DataFrame, na_tokens=NA_TOKENS, strings: tuple[str, ...] = ()) -> DataFrame:
+    """NA tokens nulled and column types inferred, but for those in ``strings``; texts are kept as written."""
     nulled = text.select(*[F.when(F.col(quote(c)).isin(*na_tokens), None).otherwise(F.col(quote(c))).alias(c)
                            for c in text.columns])
-    types = infer_types(nulled)
-    return nulled.select(*[F.col(quote(c)).cast(t).alias(c) for c, t in types.items()])
+    types = infer_types(nulled.drop(*strings)) | dict.fromkeys(strings, "string")
+    return nulled.select(*[F.col(quote(c)).cast(types[c]).alias(c) for c in text.columns])
+
+
+def read_csv_typed(spark: SparkSession, path: str, na_tokens=NA_TOKENS) -> DataFrame:
+    """Read a headed CSV: NA tokens null, column types inferred, strings kept as written."""
+    records = read_records(spark, scan(spark, path)).drop(ROW)
+    return with_types(saved_table(records, "csv_records"), na_tokens)
+
+
+def require_files(spark: SparkSession, *paths: str) -> None:
+    for p in paths:
+        if not path_exists(spark, p):
+            raise FileNotFoundError(f"CSV input {p} not found")
 
 
 def scan_feature_and_label_files(spark: SparkSession, features_path: str,
                                  labels_path: str) -> tuple[DataFrame, DataFrame]:
     """Both files typed; fails before reading anything if either is absent."""
-    for p in (features_path, labels_path):
-        if not path_exists(spark, p):
-            raise FileNotFoundError(f"CSV input {p} not found")
+    require_files(spark, features_path, labels_path)
     return read_csv_typed(spark, features_path), read_csv_typed(spark, labels_path)

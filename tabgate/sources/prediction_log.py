@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgate import config as C
@@ -17,10 +17,13 @@ LOG_SCHEMA = (
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The raw log; a missing or empty path gives an empty table with the log's schema."""
+    """The raw log, whatever folders its writers made under ``path``.
+
+    A missing or empty path gives an empty table with the log's schema.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    return spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(path)
 
 
 def flatten_log(log: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def flatten_log(log: DataFrame) -> DataFrame:
                       F.col("output.timestamp_utc").try_cast("timestamp").alias("scored_at"))
 
 
-def append_log(scored: DataFrame, run_id: str, path: str) -> None:
+def append_log(scored: DataFrame, run_id: str | Column, path: str) -> None:
     """Append accepted, scored requests as ``{input, output}`` records under ``run_id``.
 
     ``scored`` holds ``log_id``, the 14 inputs under training names, the

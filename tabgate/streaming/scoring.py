@@ -1,11 +1,10 @@
 """Scoring requests as they arrive.
 
-Two queries read the same request stream with their own checkpoints: one
-appends accepted, scored rows to the prediction log, the other appends
-rejected rows with their reasons. Both are stateless projections over the
-fitted state loaded once when the query starts, so a row's output depends
-on that row alone; batch-id-keyed writes and the checkpoints give exactly-once
-output across stops and restarts.
+Each micro-batch is parsed and scored once; its accepted rows go to the
+prediction log and its rejected rows, with their reasons, to a table of their own.
+Scoring is a stateless projection over the fitted state loaded once when the
+query starts, so a row's output depends on that row alone. A batch that is
+repeated after a stop rewrites its own folders, which gives exactly-once output.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tabgate import config as C
 from tabgate.operators.contract import parse_requests
@@ -43,34 +43,26 @@ def scored_stream(requests: DataFrame, pre: Preprocessor, model: LogisticModel,
 
 
 def start_scoring(requests: DataFrame, pre: Preprocessor, model: LogisticModel, run_id: str,
-                  sinks: ScoringSinks, available_now: bool = True):
-    """Start the log and rejects queries; returns both ``StreamingQuery`` handles.
-
-    Each micro-batch is scored once and persisted, then split on
-    ``accepted`` (splitting the stream itself would push the split into the
-    JSON parsing). Each batch is written to a folder named by the sink's
-    checkpoint and the batch id, so a replayed batch rewrites its own output
-    (exactly once per sink), and a query with a new checkpoint adds to the log.
-    """
-    results = scored_stream(requests, pre, model, run_id)
+                  sinks: ScoringSinks, available_now: bool = True) -> StreamingQuery:
+    """Start scoring ``requests`` into both sinks.
 
+    Each micro-batch is persisted, then split on ``accepted`` (splitting the
+    stream itself would push the split into the JSON parsing). Each batch is
+    written to folders named by the checkpoint and the batch id, so a query
+    with a new checkpoint adds to the log.
+    """
     writer_id = hashlib.sha256(sinks.checkpoints.encode()).hexdigest()[:16]
 
-    def sink(path, name, accepted):
-        def write_batch(df: DataFrame, batch_id: int) -> None:
-            df = df.persist()
-            part = df.where(F.col("accepted") == F.lit(accepted))
-            if not accepted:
-                part = part.drop("log_id", "input", "output")
-            part.write.mode("overwrite").parquet(f"{path}/writer={writer_id}/batch_id={batch_id}")
-            df.unpersist()
-
-        writer = (results.writeStream.outputMode("append")
-                  .option("checkpointLocation", f"{sinks.checkpoints}/{name}").foreachBatch(write_batch))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        return writer.start()
-
-    return sink(sinks.log, "prediction_log", True), sink(sinks.rejects, "rejects", False)
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        folder = f"writer={writer_id}/batch_id={batch_id}"
+        df.where("accepted").write.mode("overwrite").parquet(f"{sinks.log}/{folder}")
+        df.where("not accepted").drop("log_id", "input", "output").write.mode("overwrite").parquet(f"{sinks.rejects}/{folder}")
+        df.unpersist()
+
+    writer = (scored_stream(requests, pre, model, run_id).writeStream.outputMode("append")
+              .option("checkpointLocation", sinks.checkpoints).foreachBatch(write_batch))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def read_results(spark: SparkSession, sinks: ScoringSinks) -> DataFrame:

@@ -44,14 +44,18 @@ def test_quartiles_and_outliers(spark):
     assert med.m == 2.5
 
 
-def test_quantiles_do_not_depend_on_buckets(spark):
+def test_quantiles_do_not_depend_on_partitions(spark):
     rows = [(float(i % 97), ) for i in range(3000)]
     df = spark.createDataFrame(rows, "x double").repartition(7)
-    long_df = P.long_values(df, ["x"])
-    a = exact_quantiles(long_df, ["column_name"], "value", {"q": 0.37}, buckets=2).first().q
-    b = exact_quantiles(long_df, ["column_name"], "value", {"q": 0.37}, buckets=50).first().q
+    partitions, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in ("2", "50"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            found.append(exact_quantiles(P.long_values(df, ["x"]), ["column_name"], "value", {"q": 0.37}).first().q)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     import numpy as np
-    assert a == b == pytest.approx(float(np.quantile([r[0] for r in rows], 0.37)))
+    assert found == [pytest.approx(float(np.quantile([r[0] for r in rows], 0.37)))] * 2
 
 
 def test_zero_iqr_counts_every_other_value(spark):
