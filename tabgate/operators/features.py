@@ -10,6 +10,7 @@ are joined like any other table. Batches and streams are encoded alike.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgate.functions.text import quote
-from tabgate.operators.ordered import exact_quantiles, in_ranges, prefix_sums
+from tabgate.operators.ordered import exact_quantiles, exact_quantiles_of_counts, in_ranges, prefix_sums
 from tabgate.operators.profiling import category_counts, long_values
 from tabgate.session import saved_table
 
@@ -124,10 +125,28 @@ def _fit_numeric(df: DataFrame, cols: list[str]) -> tuple[NumericState, ...]:
                  for i, c in enumerate(cols))
 
 
-def _fit_categorical(df: DataFrame, cols: list[str], first: int,
+def _fit_numeric_counts(counts: DataFrame, cols: list[str]) -> tuple[NumericState, ...]:
+    """The states of numeric columns from the rows ``n`` per ``column_name`` and ``value``, nulls included."""
+    known = in_ranges(counts.where("value is not null").withColumnRenamed("n", "_n"), ["column_name", "value"])
+    found = saved_table(exact_quantiles_of_counts(known, ["column_name"], "value", {"median": 0.5}), "medians")
+    # Sums of distances from the median lose no digits where values are large and close together.
+    distance = F.coalesce(F.col("value") - F.col("median"), F.lit(0.0))
+    sums = counts.join(found.select("column_name", "median"), "column_name").groupBy("column_name", "median").agg(
+        (F.sum(F.col("n") * distance) / F.sum("n")).alias("shift"),
+        (F.sum(F.col("n") * distance * distance) / F.sum("n")).alias("square"))
+    stats = {r.column_name: r for r in sums.collect()}
+    return tuple(
+        NumericState(c, s.median, s.median + s.shift, math.sqrt(max(s.square - s.shift**2, 0.0)) or 1.0)
+        if (s := stats.get(c)) else NumericState(c, None, None, 1.0) for c in cols)
+
+
+def _fit_categorical(counts: DataFrame, cols: list[str], first: int,
                      null_policy: str) -> tuple[tuple[CategoricalState, ...], DataFrame]:
-    """The columns' states and their rows of ``features``, from position ``first`` on."""
-    counts = in_ranges(category_counts(df, cols), ["column_name", "value"])
+    """The columns' states and their rows of ``features``, from position ``first`` on.
+
+    ``counts`` has the rows ``n`` per ``column_name`` and ``value``, nulls included.
+    """
+    counts = in_ranges(counts, ["column_name", "value"])
     known = F.col("value").isNotNull()
     stats = {r.column_name: r for r in counts.groupBy("column_name").agg(
         F.count("value").alias("known"), F.bool_or(~known).alias("nulls"),
@@ -140,7 +159,7 @@ def _fit_categorical(df: DataFrame, cols: list[str], first: int,
         states.append(CategoricalState(c, own.mode if own and null_policy == "mode" else None, size))
         places.append((c, i, first, first + size - 1 if of_null else None))
         first += size
-    places = df.sparkSession.createDataFrame(
+    places = counts.sparkSession.createDataFrame(
         places, "column_name string, column_number int, first int, null_position int")
     ranked = prefix_sums(counts.withColumn("_known", known.cast("int")), ["column_name"], ["value"], ["_known"])
     rows = ranked.join(places, "column_name").select(
@@ -158,16 +177,40 @@ def fit_preprocessor(df: DataFrame, numeric_cols: list[str], categorical_cols: l
     ``"category"`` keeps them: a column with nulls gets one more feature,
     ``{column}_None``, and later nulls of a column fitted without any give all zeros.
     """
-    numeric = _fit_numeric(df, list(numeric_cols))
-    features = df.sparkSession.createDataFrame(
-        [(i, s.column, s.column, None, None) for i, s in enumerate(numeric)], FEATURES_SCHEMA)
+    counts = category_counts(df, list(categorical_cols)) if categorical_cols else None
+    return _assemble(df.sparkSession, _fit_numeric(df, list(numeric_cols)), counts, list(categorical_cols), null_policy)
+
+
+def _assemble(spark: SparkSession, numeric: tuple[NumericState, ...], category_rows: DataFrame | None,
+              categorical_cols: list[str], null_policy: str) -> Preprocessor:
+    features = spark.createDataFrame([(i, s.column, s.column, None, None) for i, s in enumerate(numeric)], FEATURES_SCHEMA)
     categorical = ()
     if categorical_cols:
-        categorical, rows = _fit_categorical(df, list(categorical_cols), len(numeric), null_policy)
+        categorical, rows = _fit_categorical(category_rows, categorical_cols, len(numeric), null_policy)
         features = saved_table(features.unionByName(rows), "features")
     return Preprocessor(numeric, categorical, features)
 
 
+def fit_leaving_out(df: DataFrame, fold: str, folds: int, numeric_cols: list[str],
+                    categorical_cols: list[str]) -> list[Preprocessor]:
+    """For each fold from 0 on, what ``fit_preprocessor`` gives for the rows of all other folds.
+
+    The rows are counted per fold, column and value once. Each fit adds up the counts
+    of its folds and doesn't read the rows again.
+    """
+    def per_fold(cols, value_type):
+        values = long_values(df, list(cols), value_type, keep=(fold,))
+        return saved_table(values.groupBy(fold, "column_name", "value").agg(F.count("*").alias("n")), "fold_counts")
+
+    numbers, categories = per_fold(numeric_cols, "double"), per_fold(categorical_cols, "string")
+
+    def others(counts, left_out):
+        return counts.where(F.col(fold) != left_out).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+
+    return [_assemble(df.sparkSession, _fit_numeric_counts(others(numbers, i), list(numeric_cols)),
+                      others(categories, i), list(categorical_cols), "mode") for i in range(folds)]
+
+
 def feature_vector(pre: Preprocessor, df: DataFrame, out: str = "features") -> DataFrame:
     """Add a (sparse) MLlib vector: scaled numerics, then one-hot blocks.
 
