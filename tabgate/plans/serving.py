@@ -106,7 +106,7 @@ def weekly_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = checked_requests(spark, data_dir)
     nums = list(C.NUMERIC_FEATURES)
     first = (checked.groupBy("request_id")
-             .agg(F.min(F.struct("received_at", "sent_at", "caller", "body", "accepted", *nums)).alias("_r"))
+             .agg(F.min(F.struct("received_at", "sent_at", "caller", "accepted", *nums)).alias("_r"))
              .select("_r.*"))
     weekly = first.where(F.col("accepted")).withColumn("week_start", utc_week(F.col("received_at")))
     prod = long_values(weekly, list(C.NUMERIC_FEATURES), keep=("week_start",))

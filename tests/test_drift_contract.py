@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabgate import config as C
 from tabgate.functions.stats import ks_pvalue
 from tabgate.operators import drift as D
 from tabgate.operators.contract import parse_requests
@@ -88,3 +89,11 @@ def test_contract(spark, body, reasons):
     assert r.reasons == reasons and r.accepted == (reasons == [])
     if reasons == [] and '"age": " 41 "' in body:
         assert r.age == 41
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    fields = {**dict.fromkeys(C.FEATURES, "x"), **dict.fromkeys(C.NUMERIC_FEATURES, 1), "age": 40}
+    body = json.dumps(fields)
+    bodies = [body[:-1] + ', "age": 50}', body[:-1] + ', "age": 200}', body + " {}", body + "," + body, f"[{body}]", "null", None]
+    found = parse_requests(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()
+    assert [(r.age, r.reasons) for r in found] == [(50, []), (200, ["range:age"])] + [(None, ["malformed_json"])] * 5
