@@ -1,11 +1,10 @@
-"""Documents joined by the Jaccard similarity of their word shingles, with a MinHash LSH forest.
+"""Documents joined by the Jaccard similarity of their word shingles, with MinHash bands.
 
 1. Equal texts are one copy class, compared once.
-2. Each class gets a MinHash signature, cut into trees. A tree sorts the classes
-   into a prefix trie. Starting from whole signatures, the prefix that must match
-   is shortened until the trees together reach the target recall; classes under
-   one node at that depth are candidates.
-3. Candidates are linked to their node's first class only, and the components of
+2. Each class gets a MinHash signature, cut into bands. One length for all bands is
+   worked out beforehand: the longest at which similar pairs still meet in some band
+   with the target recall. Classes with an equal band are candidates.
+3. Candidates are linked to their band's first class only, and the components of
    those links hold every pair that has to be compared. Large components are cut
    into blocks, so that each task compares two blocks at most, exactly.
 4. A task returns sums and a spanning forest for its documents, never its pairs.
