@@ -31,18 +31,19 @@ def test_wrapper_finds_content_and_drops_the_template(spark):
         rows = [(i, f"http://Site.example/{i}", site_page(i, article(i), container), "x") for i in range(60)]
         got = main_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
         assert got.columns == ["page_id", "url", "html", "text"]
-        assert {r.page_id: r.text for r in got.collect()} == {i: expected(i) for i in range(60)}
+        closing = "\nWritten with care by our team" if "article" in container else ""
+        assert {r.page_id: r.text for r in got.collect()} == {i: expected(i) + closing for i in range(60)}
 
 
-def test_constant_text_leaves_its_children(spark):
+def test_constant_text_inside_the_article_stays(spark):
     rows = [
         (100 * n + i, f"http://h{n}.example/{i}", f"<body><article><h1>Title {i}</h1><div>Story: <p>Body {i}</p></div></article></body>")
         for n in (3, 40)
         for i in range(n)
     ]
     got = main_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    assert {r.text for r in got if r.page_id < 4000} == {f"Title {i}\nBody {i}" for i in range(3)}
-    assert {r.text for r in got if r.page_id >= 4000} == {f"Title {i}\nBody {i}" for i in range(40)}
+    assert {r.text for r in got if r.page_id < 4000} == {f"Title {i}\nStory:\nBody {i}" for i in range(3)}
+    assert {r.text for r in got if r.page_id >= 4000} == {f"Title {i}\nStory:\nBody {i}" for i in range(40)}
 
 
 def test_each_layout_of_a_host_has_its_own_wrapper(spark):
@@ -52,6 +53,45 @@ def test_each_layout_of_a_host_has_its_own_wrapper(spark):
     assert all((f"Long text {r.page_id}" if r.page_id % 2 else f"Short {r.page_id}") in r.text for r in got)
 
 
+def texts_of(body):
+    """What a wrapper of twelve pages takes from one of them, and what is taken from the page by itself."""
+    pages = [f"<html><body><header><h2>My site</h2></header>{body.replace('#', str(i))}</body></html>" for i in range(12)]
+    return {main_text.extract(pages[7], *main_text.induce(pages)), main_text.extract(pages[7])}
+
+
+def test_scripts_with_comparisons_end_at_their_closing_tag():
+    body = "<script>for (i=0;i<n;i++) a<b;</script><article><h1>T#</h1><p>one #</p><script>i<n;</script><p>two #</p></article>"
+    assert texts_of(body) == {"T7\none 7\ntwo 7"}
+
+
+def test_class_names_do_not_discard_the_article():
+    aside = "<div class='sidebar'>Other #</div>"
+    assert texts_of(f"<div class='content right-sidebar'><h1>T#</h1><p>long text #</p></div>{aside}") == {"T7\nlong text 7"}
+    widgets = "<div class='elementor-widget-heading'><h1>T#</h1></div><div class='elementor-widget-text'><p>long text #</p></div>"
+    assert texts_of(widgets + aside) == {"T7\nlong text 7"}
+    links = "<p>see <a class='share' href='/'>page #</a> now</p><div><a class='share'>Share #</a></div>"
+    assert texts_of(f"<article><h1>T#</h1>{links}</article>") == {"T7\nsee page 7 now"}
+
+
+def test_constant_blocks_between_varying_ones_stay():
+    for tag in ("article", "div"):
+        assert texts_of(f"<{tag}><h1>T#</h1><div>All prices in euros</div><p>text #</p></{tag}>") == {"T7\nAll prices in euros\ntext 7"}
+
+
+def test_comments_go_even_if_they_are_articles_or_longer():
+    comments = "<ol class='commentlist'><li><article id='comment-#'>a long answer of reader #</article></li></ol>"
+    assert texts_of(f"<article><h1>T#</h1><p>text #</p>{comments}</article>") == {"T7\ntext 7"}
+    assert texts_of(f"<div><h1>T#</h1><p>text #</p>{comments}</div>") == {"T7\ntext 7"}
+
+
+def test_deep_and_long_pages():
+    assert texts_of("<b>" * 10_000 + "text #") == {"text 7"}
+    assert texts_of("<div>" * 3_000 + "text #") == {"text 7"}
+    mixed = "".join(f"<h2>head {k} #</h2><p>text {k}</p><div class='part-{k}'>note {k} #</div>" for k in range(1_700))
+    wanted = "\n".join(f"head {k} 7\ntext {k}\nnote {k} 7" for k in range(1_700))
+    assert texts_of(f"<div>{mixed}</div>") == {wanted}
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<article><p>a &lt; b<p>cut off <b>here</b> and</arti", "<p>x<!-- <p>no -->y</p>", "<div hidden>z</div>",
              "<article>" + "<p>long text</p>" * 20_000]
