@@ -72,5 +72,21 @@ def test_passages_whose_parts_are_older_elsewhere(spark):
     assert covered == {300 + i: set(range(40, 100)) for i in range(passages)}
 
 
+def test_passages_that_go_on_where_another_repeat_ends(spark):
+    rng = random.Random(4)
+
+    def prose(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    docs, passages = [], 40
+    for i in range(passages):
+        passage = prose(90)
+        docs += [(k * 100 + i, " ".join(prose(40) + part + prose(40))) for k, part in enumerate([passage[:50], passage[20:], passage, passage])]
+    covered = {}
+    for r in find_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect():
+        covered.setdefault(r.doc_id, set()).update(range(r.start_word, r.start_word + r.n_words))
+    assert covered == {k * 100 + i: set(range(40, 130)) for k in (2, 3) for i in range(passages)}
+
+
 def test_empty_table(spark):
     assert find_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
