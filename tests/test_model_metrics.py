@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabgate.operators import metrics as M
+from tabgate.operators import model
 from tabgate.operators.features import Preprocessor, feature_vector, fit_preprocessor, transform
 from tabgate.operators.model import LogisticModel, fit_logistic, score, with_intercept
 from tabgate.operators.split import class_quotas, stratified_split
@@ -163,3 +164,16 @@ def test_auc_ties_and_single_class(spark):
     pos, neg = s[yy], s[~yy]
     brute = np.mean([(p > q) + 0.5 * (p == q) for p in pos for q in neg])
     assert M.roc_auc(df, "s", F.col("y")).first().roc_auc == pytest.approx(brute, abs=1e-12)
+
+
+def test_passes_over_training_rows_have_a_few_tasks_for_each_core(spark, monkeypatch):
+    seen, fit = [], model.LogisticRegression.fit
+
+    def fit_and_count(self, rows):
+        seen.append(rows.rdd.getNumPartitions())
+        return fit(self, rows)
+
+    monkeypatch.setattr(model.LogisticRegression, "fit", fit_and_count)
+    rows = spark.range(400).select((F.col("id") % 7).cast("double").alias("x"), F.when(F.col("id") % 3 == 0, ">50K").otherwise("<=50K").alias("label"))
+    fit_logistic(fit_preprocessor(rows, ["x"], []), rows.repartition(100))
+    assert 1 < seen[0] <= model.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
