@@ -106,3 +106,13 @@ def test_ingestion_report_values(spark, tmp_path):
     assert (report.rows, report["columns"], report.duplicates_detected) == (4, 3, 1)
     assert report.null_values_per_column == {"age": 1, "workclass": 1}
     assert report.target_classes == ["<=50K", ">50K"]
+
+
+def test_joins_of_records_do_not_collect_a_table_on_the_driver(spark, tmp_path):
+    folder = str(tmp_path / "data")
+    _tables(spark, folder, 200, 150)
+    run = J.RunFolder(str(tmp_path / "run"))
+    J.ingest(spark, folder, run)
+    rows = J.labelled(spark, run)
+    assert rows.count() == 150
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
