@@ -9,7 +9,8 @@ anchor and of its whole content.
 Documents come in batches by rising id. A batch's entries, dealt by anchor into
 parts of bounded size and sorted there, are its (sparse) suffix arrays. They are
 merge-scanned against each other and against the levels of earlier batches.
-Then the batch becomes a level itself, and levels of equal size merge.
+Then the batch becomes a level itself, and levels of equal size merge. Levels are
+tables in buckets of their parts, so only a new batch's entries are shuffled.
 
 An entry whose content an earlier document has is covered whole. Where only the
 anchor is shared, as at the ends of a match, the run's single windows are
@@ -20,15 +21,17 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from functools import reduce
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgate.llm.columns import passing_folder, stored, stored_at
+from tabgate.llm.columns import passing_folder, stored
 from tabgate.llm.shingles import mix
 
 LENGTH, ANCHOR = 50, 25
@@ -36,7 +39,8 @@ LENGTH, ANCHOR = 50, 25
 RUN = 50
 #: Bytes of text for each part of the index and for each group of documents.
 PART_BYTES = 16_000_000
-BATCHES = 2
+#: The first two batches merge into one level before the last is compared with it.
+BATCHES = 3
 
 ENTRY = np.dtype([("key", "<u4"), ("content", "<u8"), ("start", "<i4"), ("size", "u1"), ("doc", "<u2")])
 MARK = np.dtype([("row", "<i8"), ("start", "<i4"), ("size", "u1"), ("covered", "u1")])
@@ -148,11 +152,11 @@ def _marks(records: np.ndarray, groups: int) -> pd.DataFrame:
     return pd.DataFrame({"bucket": [b for b, _ in dealt], "marks": [m for _, m in dealt]})
 
 
-def _scan(family: DataFrame, groups: int) -> DataFrame:
+def _scan(new: DataFrame, old: DataFrame, groups: int) -> DataFrame:
     """(bucket, marks): entries that an earlier document covers, and those to compare window by window."""
 
-    def scan(group: pd.DataFrame) -> pd.DataFrame:
-        found, ids, rows = _gather(group, "entries", ENTRY)
+    def scan(added: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        found, ids, rows = _gather(pd.concat([added, known]), "entries", ENTRY)
         order = np.lexsort((ids, found["content"], found["key"]))
         found, ids, rows = found[order], ids[order], rows[order]
         covered = ids > ids[_group_starts(found["key"], found["content"])]
@@ -167,47 +171,73 @@ def _scan(family: DataFrame, groups: int) -> DataFrame:
         marks["start"], marks["size"] = found["start"][chosen], found["size"][chosen]
         return _marks(marks, groups)
 
-    return family.groupBy("part").applyInPandas(scan, "bucket int, marks binary")
+    return new.groupBy("part").cogroup(old.groupBy("part")).applyInPandas(scan, "bucket int, marks binary")
+
 
+def _merge(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One level of two: for each content the entry of the earliest document.
 
-def _merge(levels: DataFrame) -> DataFrame:
-    """One level of several: for each content the entry of the earliest document, sorted."""
+    A row has all that some documents have in the part, sorted, so that their ids are stored once.
+    """
 
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
+    def merge(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        group = pd.concat([left, right])
         found, ids, rows = _gather(group, "entries", ENTRY)
         order = np.lexsort((ids, found["content"], found["key"]))
         order = order[np.unique(_group_starts(found["key"][order], found["content"][order]))]
-        out = []
+        by_row, out = np.argsort(rows[order], kind="stable"), []
         for start in range(0, len(order), 60_000):
-            piece = order[start : start + 60_000]
-            kept, kept_rows = found[piece].copy(), rows[piece]
-            kept["doc"] = np.arange(len(piece))
-            out.append((int(group["part"].iloc[0]), ids[piece].tobytes(), kept_rows.tobytes(), kept.tobytes()))
+            piece = order[np.sort(by_row[start : start + 60_000])]
+            kept_rows, first, doc = np.unique(rows[piece], return_index=True, return_inverse=True)
+            kept = found[piece]
+            kept["doc"] = doc
+            out.append((int(group["part"].iloc[0]), ids[piece][first].tobytes(), kept_rows.tobytes(), kept.tobytes()))
         return pd.DataFrame(out, columns=["part", "ids", "rows", "entries"])
 
-    return levels.groupBy("part").applyInPandas(merge, levels.schema)
+    return a.groupBy("part").cogroup(b.groupBy("part")).applyInPandas(merge, a.schema)
 
 
 class SuffixIndexes:
-    """The levels of all batches so far, kept under `folder`; batches must come by rising document id."""
+    """The levels of all batches so far; batches must come by rising document id.
+
+    Leaving the `with` block drops the levels.
+    """
+
+    def __init__(self, spark: SparkSession, parts: int) -> None:
+        self.spark, self.parts, self.levels = spark, parts, []
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def __enter__(self) -> SuffixIndexes:
+        return self
 
-    def __init__(self, folder: str, parts: int) -> None:
-        self.folder, self.parts, self.levels, self.written = folder, parts, [], 0
+    def __exit__(self, *_: object) -> None:
+        for _, _, drop in self.levels:
+            drop.close()
 
-    def _keep(self, table: DataFrame) -> DataFrame:
-        self.written += 1
-        return stored_at(table, f"{self.folder}/{self.written}")
+    def _push(self, size: int, entries: DataFrame) -> None:
+        """Keep `entries`, which must be dealt to tasks by `part`, as the newest level."""
+        name = f"suffixes_{uuid4().hex}"
+        with ExitStack() as made:
+            path = made.enter_context(passing_folder(self.spark, "suffixes"))
+            # Hashes hardly repeat, so a dictionary of them would only take memory.
+            plain = entries.write.option("parquet.enable.dictionary", "false")
+            plain.bucketBy(self.buckets, "part").option("path", path).saveAsTable(name)
+            made.callback(self.spark.sql, f"DROP TABLE {name}")
+            self.levels.append((size, self.spark.table(name), made.pop_all()))
 
     def add(self, docs: DataFrame, last: bool = False) -> DataFrame:
         """Marks for a batch's matches with itself and earlier batches. The last batch is not kept."""
         new = _index(docs, self.parts)
-        new = new if last else self._keep(new)
-        marks = stored(_scan(reduce(DataFrame.union, [table for _, table in self.levels], new), self.parts), "marks")
+        old = [table for _, table, _ in self.levels] or [self.spark.createDataFrame([], new.schema)]
         if not last:
-            self.levels.append((1, new))
-            while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-                (size, a), (_, b) = self.levels.pop(), self.levels.pop()
-                self.levels.append((2 * size, self._keep(_merge(a.union(b)))))
+            self._push(1, new.repartition(self.buckets, "part"))
+            new = self.levels[-1][1]
+        marks = stored(reduce(DataFrame.union, [_scan(new, level, self.parts) for level in old]), "marks")
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (size, a, drop_a), (_, b, drop_b) = self.levels[-2:]
+            self._push(2 * size, _merge(a, b))
+            del self.levels[-3:-1]
+            drop_a.close(), drop_b.close()
         return marks
 
 
@@ -288,8 +318,7 @@ def remove_repeated_bytes(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     cuts = docs.approxQuantile("doc_id", shares, 0.01) if shares else []
     borders = [None, *sorted({int(c) for c in cuts}), None]
     marks = []
-    with passing_folder(docs.sparkSession, "suffixes") as folder:
-        index = SuffixIndexes(folder, parts)
+    with SuffixIndexes(docs.sparkSession, parts) as index:
         for low, high in zip(borders, borders[1:]):
             batch = docs if low is None else docs.where(F.col("doc_id") > low)
             marks.append(index.add(batch if high is None else batch.where(F.col("doc_id") <= high), last=high is None))

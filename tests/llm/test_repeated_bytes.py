@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tabgate.llm import queries
-from tabgate.llm.repeated_bytes import ANCHOR, LENGTH, entries, remove_repeated_bytes, string_hashes
+from tabgate.llm.repeated_bytes import ANCHOR, LENGTH, SuffixIndexes, entries, remove_repeated_bytes, string_hashes
 
 
 def by_hand(docs):
@@ -57,6 +57,14 @@ def test_odd_rows_in_batches(spark, batches):
     assert rows(remove_repeated_bytes(table, batches)) == by_hand(docs)
 
 
+def test_levels_merge_in_the_query(spark, sf001, monkeypatch):
+    sizes, push = [], SuffixIndexes._push
+    monkeypatch.setattr(SuffixIndexes, "_push", lambda self, size, entries: (sizes.append(size), push(self, size, entries)))
+    tables = spark.catalog.listTables()
+    queries.repeated_byte_removal(spark, sf001)
+    assert sizes == [1, 1, 2] and spark.catalog.listTables() == tables
+
+
 def test_contents_around_a_common_string_stay_apart():
     rng, count = np.random.default_rng(6), 400_000
     letters = rng.integers(97, 123, 200_000).astype(np.uint8)
