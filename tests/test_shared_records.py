@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tabgate import config as C
+from tabgate.operators.profiling import iqr_outliers
 from tabgate.sources.prediction_log import append_log, read_log
 from tabgate.sources.runs import new_run_id, publish_run
 
@@ -23,3 +24,10 @@ def test_the_manifest_has_the_time_of_the_run_id(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/staged/model")
     row = publish_run(spark, f"{tmp_path}/staged", f"{tmp_path}/registry", ["model"], run_id).select("run_id", F.unix_micros("timestamp_utc")).first()
     assert tuple(row) == ("run_2026-01-02T03-04-05.000067+00-00", int(now.timestamp()) * 1_000_000 + 67)
+
+
+def test_outliers_never_broadcast_the_table_of_values(spark):
+    found = iqr_outliers(spark.range(20_000).selectExpr("id AS a", "if(id = 0, 90000, id) AS b"), ["a", "b"])
+    assert {r["column_name"]: r["outliers"] for r in found.collect()} == {"a": 0, "b": 1}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "[column_name" in plan and "Inner, BuildLeft" not in plan
