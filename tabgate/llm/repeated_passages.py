@@ -15,6 +15,12 @@ therefore looked up as a whole: the earliest document with the same 32 words is
 sure to have a repeat. Only paragraphs whose bands all stand in several
 documents can be equal to another, so few have to be looked up.
 
+An edited passage may have no 32 words in a row as they were, and each of its
+bands an earlier document with only a part of it. Two bands on both sides of an
+edit seldom stand together in such a part, so bands that stand outside the
+repeats somewhere are looked up in pairs too, which lead to the earliest document
+that has both.
+
 Removals that overlap or share a source form clusters, the components of their
 links.
 """
@@ -41,6 +47,8 @@ SIMILARITY = 0.8
 DRIFT = 128
 #: Bands that more than one in this many rows have are dealt to all tasks.
 FREQUENT = 1_000
+#: An edit may add or hide some bands between two that stand on both sides of it.
+NEIGHBOURS = 4
 #: Shingles in a paragraph.
 SPAN = PARAGRAPH - WORDS + 1
 
@@ -103,8 +111,8 @@ def _split_frequent(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     sample = rows.where(F.pmod(F.xxhash64("doc_id", "at"), F.lit(100)) == 0).groupBy(key).agg(F.count("*").alias("n"))
     total = F.sum("n").over(Window.partitionBy())
     top = sample.where("n > 10").orderBy(F.desc("n")).limit(FREQUENT).withColumn("total", total)
-    frequent = F.broadcast(stored(top.where(F.col("n") * FREQUENT > F.col("total")).select(key), "frequent-keys"))
-    return rows.join(frequent, key, "left_anti"), rows.join(frequent, key, "left_semi")
+    is_frequent = F.col(key).isin([found[0] for found in top.where(F.col("n") * FREQUENT > F.col("total")).select(key).collect()])
+    return rows.where(~is_frequent), rows.where(is_frequent)
 
 
 def _shared(rows: DataFrame, key: str, unfold: Callable[[DataFrame], DataFrame] = lambda rows: rows, keep: Iterable[str] = ()) -> DataFrame:
@@ -213,6 +221,17 @@ def _equal_paragraphs(rows: DataFrame) -> DataFrame:
     return copies.union(_shared(rows, "pair", _each_paragraph, keep=["more"])).where("doc_id > kept_id")
 
 
+def _neighbouring_bands(bands: DataFrame) -> DataFrame:
+    """(band, doc_id, at, more): each band with each of the next `NEIGHBOURS`, as one hash, and the distance between them.
+
+    Bands more than two paragraphs apart make no pair.
+    """
+    behind = Window.partitionBy("doc_id").orderBy("at").rowsBetween(1, NEIGHBOURS)
+    pairs = bands.withColumn("following", F.collect_list(F.struct("band", "at")).over(behind)).withColumn("next", F.explode("following"))
+    pairs = pairs.select(F.xxhash64("band", "next.band").alias("band"), "doc_id", "at", (F.col("next.at") - F.col("at")).alias("more"))
+    return pairs.where(F.col("more") <= 2 * PARAGRAPH)
+
+
 @contextmanager
 def _texts_by_id(docs: DataFrame) -> Iterator[DataFrame]:
     """`docs` as a table in buckets of `doc_id`, so that the joins with places in them move no text."""
@@ -357,8 +376,13 @@ def find_repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> D
         met = shared.where("doc_id > kept_id")
         repeats = _repeats(texts, stored(_chains(met), "chains"), similarity)
         open_bands = _outside(met, repeats, SPAN - 1).select("band").distinct()
-        with passing_folder(spark, "paragraphs") as paragraphs_path:
+        uncovered = _outside(met, repeats, 0, str(1 - SPAN)).select("band").distinct()
+        with passing_folder(spark, "uncovered-bands") as uncovered_path, passing_folder(spark, "paragraphs") as paragraphs_path:
             paragraphs = stored_at(_paragraphs(texts, shared.join(open_bands, "band", "left_semi")), paragraphs_path)
             equal = _outside(_equal_paragraphs(paragraphs), repeats, 0, "more")
-            chains = stored(_chains(equal, drift=1, gap=SPAN, before=0, more="more"), "paragraph-chains")
+            holders = stored_at(shared.join(uncovered, "band", "left_semi").select("band", "doc_id", "at"), uncovered_path)
+            together = _shared(_neighbouring_bands(holders), "band", keep=["more"]).where("doc_id > kept_id")
+            together = _outside(together, repeats, 0, f"more - {SPAN - 1}")
+            chains = _chains(equal, drift=1, gap=SPAN, before=0, more="more").union(_chains(together, more="more"))
+            chains = stored(chains.distinct(), "paragraph-chains")
         return _clusters(repeats.union(_repeats(texts, chains, similarity)).distinct())

@@ -88,5 +88,22 @@ def test_passages_that_go_on_where_another_repeat_ends(spark):
     assert covered == {k * 100 + i: set(range(40, 130)) for k in (2, 3) for i in range(passages)}
 
 
+def test_edited_passages_whose_parts_are_older_elsewhere(spark):
+    rng = random.Random(5)
+
+    def prose(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    docs, passages = [], 40
+    for i in range(passages):
+        passage = prose(62)
+        edited = passage[:31] + prose(1) + passage[32:]
+        parts = [passage[:31], passage[31:], passage, edited]
+        docs += [(k * 100 + i, " ".join(prose(40) + part + prose(40))) for k, part in enumerate(parts)]
+    got = find_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    found = {(r.doc_id, r.kept_id) for r in got if r.start_word == r.kept_start_word == 40 and r.n_words == 62}
+    assert found == {(300 + i, 200 + i) for i in range(passages)}
+
+
 def test_empty_table(spark):
     assert find_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
