@@ -6,21 +6,21 @@ subroot, is left. The subroots form the top tree in the same way, and its last n
 the root of the whole table. Whoever holds the root can check one row with the
 digests of its siblings on each level, without the other rows.
 
-A tree is built level by level. The first node of each run works out its siblings' places
-from its own, an equijoin of the level with itself fetches their digests, and the first
-node gives the parent. No group, level or tree is ever gathered in one task.
+A tree is built in blocks of up to 512 neighbours, each of which gives the levels above
+them up to one node; these nodes form the next blocks. So a few shuffles are enough for
+any number of rows, and no group, level or tree is ever gathered in one task.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabgate.llm.columns import stored
 
 ARITY = 8
+#: Nodes in a block at most.
+BLOCK = 512
 PATH = "array<struct<slot:int,run:array<binary>>>"
 
 
@@ -44,68 +44,91 @@ def leaf(*values: Column) -> Column:
     return digest(F.concat(*map(field, values)))
 
 
-def numbered(rows: DataFrame, tree: list[str], order: list[str]) -> DataFrame:
+def numbered(rows: DataFrame, tree: str, order: list[str]) -> DataFrame:
     """`rows` with `place`, their number from 0 within their tree, and `size`, its number of rows.
 
     Rows are sorted in ranges, and each range starts where the earlier ones of its tree end.
     """
-    ranged = stored(rows.repartitionByRange(*tree, *order).withColumn("range", F.spark_partition_id()), "ranges")
-    whole = Window.partitionBy(*tree)
-    starts = ranged.groupBy(*tree, "range").agg(F.count("*").alias("rows")).select(
-        *[F.col(c).alias(f"{c}_") for c in tree],
-        F.col("range").alias("range_"),
+    ranged = stored(rows.repartitionByRange(tree, *order).withColumn("range", F.spark_partition_id()), "ranges")
+    whole = Window.partitionBy(tree)
+    starts = ranged.groupBy(tree, "range").agg(F.count("*").alias("rows")).select(
+        tree,
+        "range",
         F.sum("rows").over(whole).alias("size"),
         (F.sum("rows").over(whole.orderBy("range")) - F.col("rows")).alias("first"),
     )
-    same = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in [*tree, "range"]]
-    within = F.row_number().over(Window.partitionBy(*tree, "range").orderBy(*order)) - 1
-    placed = ranged.withColumn("within", within).join(starts, same)
+    within = F.row_number().over(Window.partitionBy(tree, "range").orderBy(*order)) - 1
+    placed = ranged.withColumn("within", within).join(starts, [tree, "range"])
     return placed.select(*rows.columns, (F.col("first") + F.col("within")).alias("place"), "size")
 
 
-def parents_of(nodes: DataFrame, arity: int) -> DataFrame:
-    """The parents of `nodes` (tree, size, place, digest), with the digests of their `run` of nodes, in order.
-
-    The first node of each run works out its siblings' places and finds them by a join.
-    """
-    first = nodes.where((F.col("size") > 1) & (F.col("place") % arity == 0))
-    places = F.sequence("place", F.least(F.col("place") + arity, F.col("size")) - 1)
-    sought = first.select("tree", "size", F.floor(F.col("place") / arity).alias("parent"), F.explode(places).alias("place"))
-    runs = sought.join(nodes.select("tree", "place", "digest"), ["tree", "place"]).groupBy("tree", "size", "parent")
-    found = runs.agg(F.array_sort(F.collect_list(F.struct("place", "digest")))["digest"].alias("run"))
-    size = F.ceil(F.col("size") / arity).alias("size")
-    return found.select("tree", size, F.col("parent").alias("place"), digest_of_all(F.col("run")).alias("digest"), "run")
-
+def block_height(arity: int) -> int:
+    """Levels that a block of up to `BLOCK` nodes has above them, one at least."""
+    height = 1
+    while arity ** (height + 1) <= BLOCK:
+        height += 1
+    return height
 
-def build_levels(leaves: DataFrame, arity: int) -> list[DataFrame]:
-    """All levels of the trees from the leaves up; a tree ends on the level where its size is 1."""
-    levels = [leaves]
-    while not levels[-1].where("size > 1").isEmpty():
-        levels.append(stored(parents_of(levels[-1], arity), "level"))
-    return levels
 
+def runs_of(digests: Column, arity: int) -> Column:
+    """An array in runs of `arity` neighbours; the last run may have fewer."""
+    starts = F.sequence(F.lit(1), F.size(digests), F.lit(arity))
+    return F.transform(starts, lambda start: F.slice(digests, start, F.lit(arity)))
 
-def last_nodes(levels: list[DataFrame]) -> DataFrame:
-    """(tree, digest) of the node that is left of each tree."""
-    return reduce(DataFrame.union, [level.where("size = 1").select("tree", "digest") for level in levels])
 
+def blocks_of(nodes: DataFrame, arity: int) -> DataFrame:
+    """Neighbouring `nodes` (tree, place, size, digest, row) in blocks, each with the one node that follows from it.
 
-def with_paths(levels: list[DataFrame], above: DataFrame, arity: int) -> DataFrame:
-    """The leaves with their `path`; `above` has the path (tree, path) from each tree's last node on.
+    `levels` has the runs of digests on each level below that node. A tree of one node has no
+    level above it, so it stays as it is. `place`, `size` and `digest` are those of the new node.
+    """
+    height = block_height(arity)
+    width = arity**height
+    node = F.struct((F.col("place") % width).cast("int").alias("slot"), "digest", "row")
+    grouped = nodes.groupBy("tree", "size", F.floor(F.col("place") / width).alias("place")).agg(F.collect_list(node).alias("nodes"))
+    blocks = grouped.withColumn("nodes", F.array_sort("nodes", lambda a, b: a["slot"] - b["slot"])).withColumn("digests0", F.col("nodes.digest"))
+    for i in range(height):
+        digests = F.col(f"digests{i}")
+        blocks = blocks.withColumn(f"runs{i}", F.when(F.col("size") > arity**i, runs_of(digests, arity)))
+        blocks = blocks.withColumn(f"digests{i + 1}", F.coalesce(F.transform(f"runs{i}", digest_of_all), digests))
+    levels = F.filter(F.array(*[f"runs{i}" for i in range(height)]), lambda runs: runs.isNotNull())
+    size = F.ceil(F.col("size") / width).alias("size")
+    return blocks.select("tree", "place", size, F.col(f"digests{height}")[0].alias("digest"), "nodes", levels.alias("levels"))
+
+
+def grow(leaves: DataFrame, arity: int) -> list[DataFrame]:
+    """The blocks of all trees from the leaves up; in the last table each tree is down to one node."""
+    steps = [stored(blocks_of(leaves, arity), "blocks")]
+    while not steps[-1].where("size > 1").isEmpty():
+        nodes = steps[-1].select("tree", "place", "size", "digest", F.lit(0).alias("row"))
+        steps.append(stored(blocks_of(nodes, arity), "blocks"))
+    return steps
+
+
+def with_paths(steps: list[DataFrame], above: DataFrame, arity: int) -> DataFrame:
+    """The leaves' `row` and `digest` with their `path`, and the columns of `above`.
 
     A path has a step for each level: the node's slot in its run and the run's digests.
+    `above` has the path (tree, path) from each tree's last node on. Paths come down block by
+    block, so that only one row for each block is joined and leaves get theirs last.
     """
-    step = F.struct((F.col("place") % arity).cast("int").alias("slot"), "run_above")
-    out = None
-    for level in reversed(levels):
-        own = [F.col(c) for c in level.columns]
-        ended = level.where("size = 1").join(above, "tree").select(*own, "path")
-        if out is not None:
-            parents = out.select("tree", F.col("place").alias("parent"), F.col("run").alias("run_above"), F.col("path").alias("rest"))
-            inner = level.where("size > 1").withColumn("parent", F.floor(F.col("place") / arity)).join(parents, ["tree", "parent"])
-            ended = ended.union(inner.select(*own, F.concat(F.array(step).cast(PATH), "rest")))
-        out = ended
-    return out
+    carried = [c for c in above.columns if c not in ("tree", "path")]
+    width = arity ** block_height(arity)
+    found = above.withColumn("place", F.lit(0).cast("bigint"))
+
+    def path_from(slot: Column) -> Column:
+        def step(runs: Column, level: Column) -> Column:
+            at = F.floor(slot / F.pow(F.lit(arity), level)).cast("int")
+            return F.struct((at % arity).alias("slot"), runs[F.floor(at / arity).cast("int")].alias("run"))
+
+        return F.concat(F.transform("levels", step).cast(PATH), "path")
+
+    for blocks in reversed(steps):
+        nodes = F.transform("nodes", lambda node: F.struct(
+            node["slot"].alias("slot"), node["digest"].alias("digest"), node["row"].alias("row"), path_from(node["slot"]).alias("path")))
+        found = blocks.join(found, ["tree", "place"]).select("tree", "place", *carried, F.explode(nodes).alias("node"))
+        found = found.select("tree", (F.col("place") * width + F.col("node.slot")).alias("place"), *carried, "node.digest", "node.row", "node.path")
+    return found
 
 
 def siblings(path: Column) -> Column:
@@ -132,29 +155,19 @@ def build_manifest(
     in both orders. Columns named in `keep` are carried along. An empty table gives no rows.
     """
     carried = F.struct(F.col(row_id).alias("id"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(keep or [])])
-    leaves = stored(rows.select(F.col(group).cast("string").alias("group"), carried.alias("row"), leaf(*map(F.col, fields)).alias("digest")), "leaves")
-    leaves = numbered(leaves.withColumn("id", F.col("row.id")), ["group"], ["id", "digest"])
-
-    groups = stored(numbered(leaves.select("group").distinct(), [], ["group"]), "groups")
-    trees = groups.select(F.col("group").alias("group_"), F.col("place").alias("tree"))
-    leaves = stored(leaves.join(trees, F.col("group").eqNullSafe(F.col("group_"))), "leaves")
-    levels = build_levels(leaves, arity)
-    subroots = last_nodes(levels)
-
-    sizes = groups.select(F.col("place").alias("tree"), "size")
-    tops = subroots.join(sizes, "tree").select(F.lit(0).cast("bigint").alias("tree"), "size", F.col("tree").alias("place"), "digest")
-    top_levels = build_levels(tops, arity)
-    roots = last_nodes(top_levels)
-    end = roots.select("tree", F.array().cast(PATH).alias("path"))
-    above = with_paths(top_levels, end, arity).select(F.col("place").alias("tree"), "path")
-    root = roots.first()
-
-    levels[0] = leaves.join(subroots.toDF("tree", "subroot"), "tree")
-    return with_paths(levels, above, arity).select(
+    tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
+    leaves = stored(rows.select(tree.alias("tree"), carried.alias("row"), leaf(*map(F.col, fields)).alias("digest")), "leaves")
+    steps = grow(numbered(leaves.withColumn("id", F.col("row.id")), "tree", ["id", "digest"]), arity)
+
+    subroots = steps[-1].select(F.lit("").alias("tree"), F.col("tree").alias("row"), "digest")
+    top_steps = grow(numbered(subroots, "tree", ["row"]), arity)
+    root = top_steps[-1].select("tree", F.col("digest").alias("root"), F.array().cast(PATH).alias("path"))
+    above = with_paths(top_steps, root, arity).select(F.col("row").alias("tree"), F.col("digest").alias("subroot"), "root", "path")
+    return with_paths(steps, above, arity).select(
         F.col("row.id").alias(row_id),
         *[F.col(f"row.k{i}").alias(c) for i, c in enumerate(keep or [])],
         F.col("digest").alias("leaf"),
         "subroot",
-        F.lit(bytes(root.digest) if root else None).cast("binary").alias("root"),
+        "root",
         "path",
     )

@@ -70,6 +70,19 @@ def test_sizes_nulls_ties_and_clashing_names(spark):
     check(spark, rows[:64], 2)
 
 
+def test_trees_of_several_blocks(spark, monkeypatch):
+    rows = [(i, "main" if i % 4 else "small", f"text {i}", "kept") for i in range(75)]
+    rows += [(1, None, None, None), (5, "one", "", "x")]
+    monkeypatch.setattr(manifest, "BLOCK", 4)
+    check(spark, rows, 2)
+    check(spark, rows, 3)
+
+
+def test_few_joins_however_deep_the_trees(spark, sf001):
+    plan = queries.table_manifest(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") <= 4
+
+
 def test_one_row_and_none(spark):
     rows = [(7, "main", "x" * 300_000, "kept")]
     check(spark, rows, 8)
