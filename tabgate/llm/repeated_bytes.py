@@ -38,9 +38,13 @@ LENGTH, ANCHOR = 50, 25
 #: Windows in an entry at most; its first and last window then overlap and fix its content.
 RUN = 50
 #: Bytes of text for each part of the index and for each group of documents.
-PART_BYTES = 16_000_000
+PART_BYTES = 4_000_000
 #: The first two batches merge into one level before the last is compared with it.
 BATCHES = 3
+#: A part's entries are sorted and compared in this many slices by their hash, one after another, which bounds a task's memory.
+SLICES = 4
+#: Texts hashed or judged at a time.
+TEXTS = 100
 
 ENTRY = np.dtype([("key", "<u4"), ("content", "<u8"), ("start", "<i4"), ("size", "u1"), ("doc", "<u2")])
 MARK = np.dtype([("row", "<i8"), ("start", "<i4"), ("size", "u1"), ("covered", "u1")])
@@ -104,6 +108,16 @@ def entries(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out, key
 
 
+def _entries_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """`entries` of many texts, worked out for `TEXTS` at a time."""
+    found, keys = [np.zeros(0, ENTRY)], [np.zeros(0, np.uint64)]
+    for start in range(0, len(texts), TEXTS):
+        some, key = entries(*text_bytes(texts.slice(start, TEXTS)))
+        some["doc"] += start
+        found.append(some), keys.append(key)
+    return np.concatenate(found), np.concatenate(keys)
+
+
 def _dealt(records: np.ndarray, to: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """The records for each number in `to`."""
     order = np.argsort(to, kind="stable")
@@ -113,6 +127,23 @@ def _dealt(records: np.ndarray, to: np.ndarray) -> Iterator[tuple[int, bytes]]:
         yield int(to[start]), records[start:end].tobytes()
 
 
+def _by_part(records: np.ndarray, part: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """(part, ids, rows, records) for each part, with the ids and row keys of only the texts it has records of.
+
+    Records come in the order of their texts.
+    """
+    order = np.argsort(part, kind="stable")
+    records, part = records[order], part[order]
+    changes = np.append(True, part[1:] != part[:-1])[: len(part)]
+    opens = changes | np.append(True, records["doc"][1:] != records["doc"][:-1])[: len(part)]
+    texts, number, starts = records["doc"][opens], np.cumsum(opens) - 1, np.flatnonzero(changes)
+    first, lengths = number[starts], np.diff(np.append(starts, len(part)))
+    records["doc"] = number - np.repeat(first, lengths)
+    for start, end, low, high in zip(starts, starts + lengths, first, np.append(first, len(texts))[1:], strict=True):
+        own = texts[low:high]
+        yield int(part[start]), ids[own].tobytes(), rows[own].tobytes(), records[start:end].tobytes()
+
+
 def _index(docs: DataFrame, parts: int) -> DataFrame:
     """(part, ids, rows, entries): what a few hundred documents have in each part."""
 
@@ -120,10 +151,9 @@ def _index(docs: DataFrame, parts: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
-                found, key = entries(*text_bytes(rows.column(1)))
-                ids, keys = (rows.column(i).to_numpy().astype("<i8").tobytes() for i in (0, 2))
-                dealt = list(_dealt(found, (key >> np.uint64(32)) % np.uint64(parts)))
-                columns = [[p for p, _ in dealt], [ids] * len(dealt), [keys] * len(dealt), [e for _, e in dealt]]
+                found, key = _entries_of(rows.column(1))
+                ids, keys = (rows.column(i).to_numpy().astype("<i8") for i in (0, 2))
+                columns = list(zip(*_by_part(found, (key >> np.uint64(32)) % np.uint64(parts), ids, keys), strict=True)) or [()] * 4
                 kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["part", "ids", "rows", "entries"]
@@ -132,12 +162,17 @@ def _index(docs: DataFrame, parts: int) -> DataFrame:
     return docs.where("doc_id is not null").mapInArrow(index, "part int, ids binary, rows binary, entries binary")
 
 
-def _gather(group: pd.DataFrame, column: str, kind: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All records of a group with the document id and row key of each."""
-    records = [np.frombuffer(r, kind) for r in group[column]]
-    ids = [np.frombuffer(i, "<i8")[r["doc"]] for i, r in zip(group["ids"], records, strict=True)]
-    rows = [np.frombuffer(i, "<i8")[r["doc"]] for i, r in zip(group["rows"], records, strict=True)]
-    return np.concatenate(records), np.concatenate(ids), np.concatenate(rows)
+def _gather(group: pd.DataFrame, column: str, kind: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All records of a group with the document id and row key of each, in slices by rising hash, the records' first field."""
+    name = kind.names[0]
+    width = 2 ** (8 * kind[name].itemsize) // SLICES
+    for i in range(SLICES):
+        records = [r[r[name] // width == i] for r in (np.frombuffer(r, kind) for r in group[column])]
+        if sum(map(len, records)):
+            ids, rows = (
+                np.concatenate([np.frombuffer(k, "<i8")[r["doc"]] for k, r in zip(group[keys], records, strict=True)]) for keys in ("ids", "rows")
+            )
+            yield np.concatenate(records), ids, rows
 
 
 def _group_starts(*columns: np.ndarray) -> np.ndarray:
@@ -147,7 +182,8 @@ def _group_starts(*columns: np.ndarray) -> np.ndarray:
     return np.repeat(first, np.diff(np.append(first, len(columns[0]))))
 
 
-def _marks(records: np.ndarray, groups: int) -> pd.DataFrame:
+def _marks(slices: Iterable[np.ndarray], groups: int) -> pd.DataFrame:
+    records = np.concatenate([np.zeros(0, MARK), *slices])
     dealt = list(_dealt(records, records["row"] % groups))
     return pd.DataFrame({"bucket": [b for b, _ in dealt], "marks": [m for _, m in dealt]})
 
@@ -155,8 +191,7 @@ def _marks(records: np.ndarray, groups: int) -> pd.DataFrame:
 def _scan(new: DataFrame, old: DataFrame, groups: int) -> DataFrame:
     """(bucket, marks): entries that an earlier document covers, and those to compare window by window."""
 
-    def scan(added: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        found, ids, rows = _gather(pd.concat([added, known]), "entries", ENTRY)
+    def compare(found: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
         order = np.lexsort((ids, found["content"], found["key"]))
         found, ids, rows = found[order], ids[order], rows[order]
         covered = ids > ids[_group_starts(found["key"], found["content"])]
@@ -169,7 +204,10 @@ def _scan(new: DataFrame, old: DataFrame, groups: int) -> DataFrame:
         marks = np.zeros(chosen.sum(), MARK)
         marks["row"], marks["covered"] = rows[chosen], covered[chosen]
         marks["start"], marks["size"] = found["start"][chosen], found["size"][chosen]
-        return _marks(marks, groups)
+        return marks
+
+    def scan(added: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        return _marks((compare(*some) for some in _gather(pd.concat([added, known]), "entries", ENTRY)), groups)
 
     return new.groupBy("part").cogroup(old.groupBy("part")).applyInPandas(scan, "bucket int, marks binary")
 
@@ -181,17 +219,17 @@ def _merge(a: DataFrame, b: DataFrame) -> DataFrame:
     """
 
     def merge(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        group = pd.concat([left, right])
-        found, ids, rows = _gather(group, "entries", ENTRY)
-        order = np.lexsort((ids, found["content"], found["key"]))
-        order = order[np.unique(_group_starts(found["key"][order], found["content"][order]))]
-        by_row, out = np.argsort(rows[order], kind="stable"), []
-        for start in range(0, len(order), 60_000):
-            piece = order[np.sort(by_row[start : start + 60_000])]
-            kept_rows, first, doc = np.unique(rows[piece], return_index=True, return_inverse=True)
-            kept = found[piece]
-            kept["doc"] = doc
-            out.append((int(group["part"].iloc[0]), ids[piece][first].tobytes(), kept_rows.tobytes(), kept.tobytes()))
+        group, out = pd.concat([left, right]), []
+        for found, ids, rows in _gather(group, "entries", ENTRY):
+            order = np.lexsort((ids, found["content"], found["key"]))
+            order = order[np.unique(_group_starts(found["key"][order], found["content"][order]))]
+            by_row = np.argsort(rows[order], kind="stable")
+            for start in range(0, len(order), 60_000):
+                piece = order[np.sort(by_row[start : start + 60_000])]
+                kept_rows, first, doc = np.unique(rows[piece], return_index=True, return_inverse=True)
+                kept = found[piece]
+                kept["doc"] = doc
+                out.append((int(group["part"].iloc[0]), ids[piece][first].tobytes(), kept_rows.tobytes(), kept.tobytes()))
         return pd.DataFrame(out, columns=["part", "ids", "rows", "entries"])
 
     return a.groupBy("part").cogroup(b.groupBy("part")).applyInPandas(merge, a.schema)
@@ -263,8 +301,7 @@ def _windows(docs: DataFrame, marks: DataFrame, parts: int) -> DataFrame:
             found = np.zeros(size.sum(), WINDOW)
             found["doc"], found["start"] = np.repeat(doc, size), np.repeat(own["start"], size) + within
             found["hash"] = string_hashes(data)[1][offsets[found["doc"]] + found["start"]]
-            ids = some["doc_id"].to_numpy().astype("<i8").tobytes()
-            out += [(p, ids, rows.astype("<i8").tobytes(), w) for p, w in _dealt(found, found["hash"] % np.uint64(parts))]
+            out += _by_part(found, found["hash"] % np.uint64(parts), some["doc_id"].to_numpy().astype("<i8"), rows.astype("<i8"))
         return pd.DataFrame(out, columns=["part", "ids", "rows", "windows"])
 
     pairs = docs.groupBy("bucket").cogroup(marks.groupBy("bucket"))
@@ -272,13 +309,15 @@ def _windows(docs: DataFrame, marks: DataFrame, parts: int) -> DataFrame:
 
 
 def _covered_windows(windows: DataFrame, groups: int) -> DataFrame:
-    def cover(group: pd.DataFrame) -> pd.DataFrame:
-        found, ids, rows = _gather(group, "windows", WINDOW)
+    def compare(found: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
         order = np.lexsort((ids, found["hash"]))
         later = order[ids[order] > ids[order][_group_starts(found["hash"][order])]]
         marks = np.zeros(len(later), MARK)
         marks["row"], marks["start"], marks["size"], marks["covered"] = rows[later], found["start"][later], 1, 1
-        return _marks(marks, groups)
+        return marks
+
+    def cover(group: pd.DataFrame) -> pd.DataFrame:
+        return _marks((compare(*some) for some in _gather(group, "windows", WINDOW)), groups)
 
     return windows.groupBy("part").applyInPandas(cover, "bucket int, marks binary")
 
@@ -286,18 +325,21 @@ def _covered_windows(windows: DataFrame, groups: int) -> DataFrame:
 def _judge(texts: pd.DataFrame, marked: pd.DataFrame) -> pd.DataFrame:
     """What is left of each text of a bucket."""
     unique = texts.drop_duplicates("row").sort_values("row")
-    rows = unique["row"].to_numpy()
-    data, offsets = text_bytes(pa.array(unique["text"], pa.large_string()))
-    marks = np.concatenate([np.zeros(0, MARK), *(np.frombuffer(m, MARK) for m in marked["marks"])])
-    marks = marks[marks["covered"] == 1]
-    start = offsets[np.searchsorted(rows, marks["row"])] + marks["start"]
-    change = np.bincount(start, minlength=len(data) + 1) - np.bincount(start + marks["size"] + LENGTH - 1, minlength=len(data) + 1)
-    removed = np.cumsum(change[: len(data)]) > 0
-    results = {}
-    for row, low, high in zip(rows.tolist(), offsets[:-1], offsets[1:], strict=True):
-        gone = removed[low:high]
-        spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
-        results[row] = high - low, int(gone.sum()), spans, hashlib.sha256(data[low:high][~gone].tobytes()).hexdigest()
+    marks = np.concatenate([np.zeros(0, MARK), *(m[m["covered"] == 1] for m in (np.frombuffer(m, MARK) for m in marked["marks"]))])
+    marks = marks[np.argsort(marks["row"])]
+    owners, results = marks["row"].copy(), {}
+    for first in range(0, len(unique), TEXTS):
+        some = unique.iloc[first : first + TEXTS]
+        rows = some["row"].to_numpy()
+        data, offsets = text_bytes(pa.array(some["text"], pa.large_string()))
+        own = marks[np.searchsorted(owners, rows[0]) : np.searchsorted(owners, rows[-1], "right")]
+        start = offsets[np.searchsorted(rows, own["row"])] + own["start"]
+        change = np.bincount(start, minlength=len(data) + 1) - np.bincount(start + own["size"] + LENGTH - 1, minlength=len(data) + 1)
+        removed = np.cumsum(change[: len(data)]) > 0
+        for row, low, high in zip(rows.tolist(), offsets[:-1], offsets[1:], strict=True):
+            gone = removed[low:high]
+            spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
+            results[row] = high - low, int(gone.sum()), spans, hashlib.sha256(data[low:high][~gone].tobytes()).hexdigest()
     out = pd.DataFrame([results[row] for row in texts["row"]], columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
     out.insert(0, "doc_id", texts["doc_id"].array)
     return out

@@ -2,11 +2,14 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tabgate.llm import queries
+from tabgate.llm import queries, repeated_bytes
 from tabgate.llm.repeated_bytes import ANCHOR, LENGTH, SuffixIndexes, entries, remove_repeated_bytes, string_hashes
 
 
@@ -77,3 +80,33 @@ def test_contents_around_a_common_string_stay_apart():
 
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def peak_of(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_follows_a_few_texts_and_not_the_whole_group():
+    texts = pd.DataFrame({"doc_id": range(2_000), "text": [random.Random(i).randbytes(1_000).hex() for i in range(2_000)]})
+    texts["row"] = texts["doc_id"]
+    none = pd.DataFrame({"marks": []})
+    assert peak_of(lambda: repeated_bytes._judge(texts, none)) < 3 * 4_000_000
+
+    column, kept = pa.array(texts["text"][:500]), []
+    assert peak_of(lambda: kept.extend(repeated_bytes._entries_of(column))) < 40 * 1_000_000
+    whole, keys = entries(*repeated_bytes.text_bytes(column))
+    assert (kept[0] == whole).all() and (kept[1] == keys).all()
+
+
+def test_a_part_has_only_the_ids_of_its_own_texts():
+    records = np.zeros(6, repeated_bytes.ENTRY)
+    records["doc"], records["start"] = [0, 0, 1, 1, 2, 2], range(6)
+    found = list(repeated_bytes._by_part(records, np.array([1, 0, 0, 0, 1, 1]), np.array([70, 80, 90]), np.array([7, 8, 9])))
+    shown = [(p, *(np.frombuffer(x, "<i8").tolist() for x in keys), np.frombuffer(r, records.dtype)[["doc", "start"]].tolist()) for p, *keys, r in found]
+    assert shown == [(0, [70, 80], [7, 8], [(0, 1), (1, 2), (1, 3)]), (1, [70, 90], [7, 9], [(0, 0), (1, 4), (1, 5)])]
+    assert not list(repeated_bytes._by_part(records[:0], np.zeros(0, int), np.zeros(0, int), np.zeros(0, int)))
